@@ -390,3 +390,28 @@ def load_series(spark: SparkSession, root: str, settings: MonitorSettings = S) -
 
 def daily_stress_monitor(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
     return daily.daily_stress_monitor(spark, _resp(spark, root), _cat(spark, root), settings)
+
+
+# ------------------------------------------------------------ streaming
+
+
+def incremental_monitor(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """Alert stream over the observation log, run to the end of its input."""
+    from stress_signals.streaming import monitor as streams
+
+    paths = streams.StreamPaths.fresh(spark, "incremental_monitor")
+    return streams.incremental_monitor(spark, tables.table_path(root, "series_observations"), paths, settings)
+
+
+def stream_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    from stress_signals.streaming import monitor as streams
+
+    paths = streams.StreamPaths.fresh(spark, "stream_fetch_health")
+    return streams.stream_fetch_health(spark, tables.table_path(root, "api_responses"), paths)
+
+
+def stream_decode_responses(spark: SparkSession, root: str) -> DataFrame:
+    from stress_signals.streaming import monitor as streams
+
+    paths = streams.StreamPaths.fresh(spark, "stream_decode_responses")
+    return streams.stream_decode_responses(spark, tables.table_path(root, "api_responses"), _cat(spark, root), paths)

@@ -17,6 +17,7 @@ and swap bodies of any shape are searched for record arrays at any depth.
 from __future__ import annotations
 
 import datetime as dt
+from typing import Optional
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,10 @@ def parsed(responses: DataFrame) -> DataFrame:
     return responses.withColumn("doc", F.try_parse_json(F.col("body")))
 
 
-def in_window(d: Column, as_of: dt.date, lookback_days: int) -> Column:
+def in_window(d: Column, as_of: Optional[dt.date], lookback_days: Optional[int]) -> Column:
+    """Inside ``[as_of - lookback_days, as_of]``; always true without a run date."""
+    if as_of is None:
+        return F.lit(True)
     return (d >= F.date_sub(F.lit(as_of), lookback_days)) & (d <= F.lit(as_of))
 
 
@@ -423,24 +427,24 @@ def value_kind(e: Column, name: str) -> Column:
 # ---------------------------------------------------------------- routing
 
 
-def load_series(
+def decode_chosen(
     spark: SparkSession,
     responses: DataFrame,
     catalog: DataFrame,
     selected: DataFrame,
-    as_of: dt.date,
-    lookback_days: int,
+    as_of: Optional[dt.date] = None,
+    lookback_days: Optional[int] = None,
 ):
     """Decode each chosen response with the decoder its catalog dataset names.
 
-    ``selected`` holds the decisive attempts (``select_response``). Returns
-    ``(series, errors)``: ``series`` has one row per entity, series and date in
-    the lookback -- a date repeated within one decoded body keeps its last
-    occurrence in document order, and across fetches the latest fetch wins;
-    ``errors`` lists chosen responses whose catalog dataset has no decoder.
+    ``selected`` holds the decisive attempts (``select_response``); only
+    enabled catalog rows route. Returns ``(rows, errors)``: ``rows`` are
+    ``(response_id, entity_id, series_id, fetch_date, fetched_at, obs_date,
+    value, seq)`` with ``seq`` the document order inside the body; ``errors``
+    lists chosen responses whose catalog dataset has no decoder.
     """
     chosen = responses.join(
-        selected.where(F.col("status") == "ok").select("response_id", "fetch_date"), "response_id", "left_semi"
+        selected.where(F.col("status") == "ok").select("response_id"), "response_id", "left_semi"
     )
     cat = catalog.where(F.col("enabled"))
     fred_cat = cat.where(dataset_name().isin(*FRED)).select("request_id", "series_id")
@@ -458,14 +462,9 @@ def load_series(
     )
     decoded = fred.unionByName(rates).unionByName(repo).unionByName(swaps)
     meta = chosen.select("response_id", F.to_date("fetched_at").alias("fetch_date"), "fetched_at")
-    # Document order: the position pads to a sortable text; swaps sort by path.
+    # Document order: positions pad to sortable text; swap records sort by path.
     seq = F.when(F.col("_seq").rlike("^[0-9]+$"), F.lpad(F.col("_seq"), 12, "0")).otherwise(F.col("_seq"))
-    latest = (
-        decoded.join(meta, "response_id")
-        .groupBy("entity_id", "series_id", "obs_date")
-        .agg(F.max(F.struct("fetch_date", "fetched_at", "response_id", seq.alias("seq"), "value")).alias("w"))
-        .select("entity_id", "series_id", "obs_date", F.col("w.value").alias("value"))
-    )
+    rows = decoded.join(meta, "response_id").withColumn("seq", seq).drop("_seq")
     known = [*FRED, *RATES, *REPO, *SWAPS]
     routes = cat.select("request_id", F.col("dataset").alias("catalog_dataset"))
     errors = (
@@ -478,4 +477,42 @@ def load_series(
             F.concat(F.lit("unknown dataset "), F.col("catalog_dataset")).alias("reason"),
         )
     )
+    return rows, errors
+
+
+def load_series(
+    spark: SparkSession,
+    responses: DataFrame,
+    catalog: DataFrame,
+    selected: DataFrame,
+    as_of: dt.date,
+    lookback_days: int,
+):
+    """Named series from the chosen responses, one row per entity, series and date.
+
+    A date repeated within one decoded body keeps its last occurrence in
+    document order, and across fetches the latest fetch wins. Returns
+    ``(series, errors)``.
+    """
+    rows, errors = decode_chosen(spark, responses, catalog, selected, as_of, lookback_days)
+    latest = (
+        rows.groupBy("entity_id", "series_id", "obs_date")
+        .agg(F.max(F.struct("fetch_date", "fetched_at", "response_id", "seq", "value")).alias("w"))
+        .select("entity_id", "series_id", "obs_date", F.col("w.value").alias("value"))
+    )
     return latest, errors
+
+
+def decode_fetches(spark: SparkSession, responses: DataFrame, catalog: DataFrame, selected: DataFrame):
+    """Decoded rows of every fetch: ``(entity_id, series_id, fetch_date, obs_date, value)``.
+
+    No lookback filter; within one fetch a repeated date keeps its last
+    occurrence in document order. Returns ``(rows, errors)``.
+    """
+    rows, errors = decode_chosen(spark, responses, catalog, selected)
+    per_fetch = (
+        rows.groupBy("entity_id", "series_id", "fetch_date", "obs_date")
+        .agg(F.max(F.struct("fetched_at", "response_id", "seq", "value")).alias("w"))
+        .select("entity_id", "series_id", "fetch_date", "obs_date", F.col("w.value").alias("value"))
+    )
+    return per_fetch, errors
