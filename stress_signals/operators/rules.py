@@ -88,26 +88,24 @@ def _message(rule: Rule, x: Column, t: Column, gap: Column) -> Column:
     return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in texts])
 
 
-def metric_rows(signals: DataFrame, stress: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Rule inputs in long form ``(keys, metric, obs_date, v)``, non-missing only.
+def metric_rows(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Rule inputs in long form ``(keys, metric, obs_date, v, rn)``, non-missing only.
 
-    A signal's value is metric ``<signal>``, its z-score ``<signal>_z``; the
-    stress probability is ``stress_prob``. Only the last ``RUN_LENGTH`` values
-    of each metric are kept, which is all the rules look at.
+    Read from the per-date panel (``stress.daily_panel``): a signal's value is
+    metric ``<signal>``, its z-score ``<signal>_z``, the stress probability
+    ``stress_prob``. Only the last ``RUN_LENGTH`` values of each metric are
+    kept (``rn`` 1 is the latest), which is all the rules look at.
     """
-    sig_rows = signals.select(
-        *keys,
-        "obs_date",
-        F.inline(
-            F.array(
-                F.struct(F.col("signal").alias("metric"), F.col("value").alias("v")),
-                F.struct(F.concat(F.col("signal"), F.lit("_z")).alias("metric"), F.col("z").alias("v")),
-            )
-        ),
-    )
-    prob_rows = stress.select(*keys, "obs_date", F.lit(STRESS_PROB).alias("metric"), F.col("stress_prob").alias("v"))
-    rows = sig_rows.where(F.col("metric").isin(*RULE_METRICS)).unionByName(prob_rows)
-    rows = rows.where(F.col("v").isNotNull())
+    wanted = []
+    for metric in RULE_METRICS:
+        if metric == STRESS_PROB:
+            col = F.when(F.col("on_calendar"), F.col("stress_prob"))
+        elif metric.endswith("_z"):
+            col = F.col(f"z_{metric[:-2]}")
+        else:
+            col = F.col(f"v_{metric}")
+        wanted.append(F.struct(F.lit(metric).alias("metric"), col.alias("v")))
+    rows = daily.select(*keys, "obs_date", F.inline(F.array(*wanted))).where(F.col("v").isNotNull())
     w = Window.partitionBy(*keys, "metric").orderBy(F.col("obs_date").desc())
     return rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= RUN_LENGTH)
 

@@ -18,25 +18,27 @@ SCORE_CALENDAR = (HY_OAS, BBB_OAS, HY_MINUS_BBB, SPREAD_BPS)
 BASE_ONLY = (RRP_TOTAL, REPO_TOTAL)
 
 
-def stress_score(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Weighted sum of z-scores per entity and date.
+def daily_panel(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per entity and date with every signal's value and z-score side by side.
 
-    Dates are the union of the HY, BBB, HY-BBB and funding-spread rows. A
-    missing z counts as 0 and weights are not rescaled; reverse-repo and repo
-    z-scores count only on dates with a high-yield row. ``n_present`` counts
-    the z terms that were actually present. The terms are added left to right
-    in weight order.
+    Columns ``v_<signal>``, ``z_<signal>``, ``has_<signal>`` (a row of that
+    signal exists that day), plus ``stress_score``, ``n_present``,
+    ``on_calendar`` (the date belongs to the score's calendar) and
+    ``stress_prob``. Rules and the stress panel both read this frame, so the
+    signal windows are evaluated once.
     """
     sig = F.col("signal")
+    names = [s for s, _ in SCORE_WEIGHTS]
     per_date = zlong.groupBy(*keys, "obs_date").agg(
-        *[F.max((sig == F.lit(s)).cast("int")).alias(f"_has_{s}") for s in SCORE_CALENDAR],
-        *[F.max(F.when(sig == F.lit(s), F.col("z"))).alias(f"_z_{s}") for s, _ in SCORE_WEIGHTS],
+        *[F.max((sig == F.lit(s)).cast("int")).alias(f"has_{s}") for s in names],
+        *[F.max(F.when(sig == F.lit(s), F.col("value"))).alias(f"v_{s}") for s in names],
+        *[F.max(F.when(sig == F.lit(s), F.col("z"))).alias(f"z_{s}") for s in names],
     )
-    on_calendar = F.greatest(*[F.col(f"_has_{s}") for s in SCORE_CALENDAR]) == 1
-    on_base = F.col(f"_has_{HY_OAS}") == 1
+    on_calendar = F.greatest(*[F.col(f"has_{s}") for s in SCORE_CALENDAR]) == 1
+    on_base = F.col(f"has_{HY_OAS}") == 1
 
     def term(s):
-        z = F.col(f"_z_{s}")
+        z = F.col(f"z_{s}")
         return F.when(on_base, z) if s in BASE_ONLY else z
 
     score = None
@@ -46,11 +48,30 @@ def stress_score(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         score = part if score is None else score + part
         cnt = term(s).isNotNull().cast("int")
         present = cnt if present is None else present + cnt
-    return per_date.where(on_calendar).select(
-        *keys, "obs_date", score.alias("stress_score"), present.cast("int").alias("n_present")
+    return (
+        per_date.withColumn("on_calendar", on_calendar)
+        .withColumn("stress_score", F.when(F.col("on_calendar"), score))
+        .withColumn("n_present", F.when(F.col("on_calendar"), present.cast("int")))
+        .withColumn("stress_prob", logistic(F.col("stress_score")))
     )
 
 
+def stress_score(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Weighted sum of z-scores per entity and date.
+
+    Dates are the union of the HY, BBB, HY-BBB and funding-spread rows. A
+    missing z counts as 0 and weights are not rescaled; reverse-repo and repo
+    z-scores count only on dates with a high-yield row. ``n_present`` counts
+    the z terms that were actually present. The terms are added left to right
+    in weight order.
+    """
+    return scores_of(daily_panel(zlong, keys), keys)
+
+
+def scores_of(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    return daily.where(F.col("on_calendar")).select(*keys, "obs_date", "stress_score", "n_present")
+
+
 def stress_panel(scores: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Add probability, that date's regime and the current regime.
 

@@ -62,6 +62,7 @@ class MonitorRun:
     include_repo: object = DEFAULT_SETTINGS.include_repo
     levels: Optional[rules.Levels] = None
     partition: bool = True
+    partitions: Optional[int] = None
 
     def __post_init__(self):
         self.keys = tuple(self.keys)
@@ -92,8 +93,19 @@ class MonitorRun:
 
     @property
     def partitioned(self) -> DataFrame:
+        """The clean rows hash-partitioned by the run keys.
+
+        The partition count is explicit (``partitions``, else the session's
+        ``spark.sql.shuffle.partitions``) so adaptive execution does not merge
+        the CPU-bound window stages into a few tasks when the input is small
+        in bytes.
+        """
+
         def build():
-            return self.clean.repartition(*self.keys) if self.partition else self.clean
+            if not self.partition:
+                return self.clean
+            n = self.partitions or int(self.clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return self.clean.repartition(n, *self.keys)
 
         return self._memo("partitioned", build)
 
@@ -132,9 +144,14 @@ class MonitorRun:
         """Rolling statistics of the z-scored signals (n, mean, sd per row)."""
         return self.signals.where(F.col("signal").isin("hy_oas", "bbb_oas", "hy_minus_bbb", "sofr_effr_spread_bps", "rrp_total", REPO_TOTAL))
 
+    @property
+    def daily(self) -> DataFrame:
+        """Per entity and date: every signal's value and z side by side, and the score."""
+        return self._memo("daily", lambda: stress.daily_panel(self.signals, keys=self.keys))
+
     @property
     def scores(self) -> DataFrame:
-        return self._memo("scores", lambda: stress.stress_score(self.signals, keys=self.keys))
+        return self._memo("scores", lambda: stress.scores_of(self.daily, keys=self.keys))
 
     @property
     def stress(self) -> DataFrame:
@@ -143,7 +160,7 @@ class MonitorRun:
     @property
     def rule_stats(self) -> DataFrame:
         def build():
-            metrics = rules.metric_rows(self.signals, self.stress, keys=self.keys)
+            metrics = rules.metric_rows(self.daily, keys=self.keys)
             stats = rules.latest_stats(metrics, keys=[*self.keys])
             return stats
 
