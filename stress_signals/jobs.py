@@ -250,6 +250,7 @@ def alert_gate(spark: SparkSession, root: str, settings: MonitorSettings = S) ->
 
 def alert_digest(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
     run = _run(spark, root, settings)
+    run.share = True
     return reports.alert_digest(run, run.alerts(), _entities(spark, root), settings)
 
 
@@ -415,3 +416,14 @@ def stream_decode_responses(spark: SparkSession, root: str) -> DataFrame:
 
     paths = streams.StreamPaths.fresh(spark, "stream_decode_responses")
     return streams.stream_decode_responses(spark, tables.table_path(root, "api_responses"), _cat(spark, root), paths)
+
+
+def report_email_render(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """Each entity's report mail as HTML with inline SVG charts."""
+    from stress_signals.plans import render
+
+    run = _run(spark, root, settings)
+    run.share = True
+    ents = _entities(spark, root)
+    digest = reports.alert_digest(run, run.alerts(), ents, settings)
+    return render.render_mail(digest, reports.snapshot(run, ents, settings), reports.chart_series(run, settings))

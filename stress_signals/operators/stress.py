@@ -21,8 +21,9 @@ BASE_ONLY = (RRP_TOTAL, REPO_TOTAL)
 def daily_panel(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """One row per entity and date with every signal's value and z-score side by side.
 
-    Columns ``v_<signal>``, ``z_<signal>``, ``has_<signal>`` (a row of that
-    signal exists that day), plus ``stress_score``, ``n_present``,
+    Columns ``v_<signal>``, ``z_<signal>``, ``m_<signal>`` and ``sd_<signal>``
+    (rolling mean and deviation), ``has_<signal>`` (a row of that signal
+    exists that day), plus ``stress_score``, ``n_present``,
     ``on_calendar`` (the date belongs to the score's calendar) and
     ``stress_prob``. Rules and the stress panel both read this frame, so the
     signal windows are evaluated once.
@@ -33,6 +34,8 @@ def daily_panel(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         *[F.max((sig == F.lit(s)).cast("int")).alias(f"has_{s}") for s in names],
         *[F.max(F.when(sig == F.lit(s), F.col("value"))).alias(f"v_{s}") for s in names],
         *[F.max(F.when(sig == F.lit(s), F.col("z"))).alias(f"z_{s}") for s in names],
+        *[F.max(F.when(sig == F.lit(s), F.col("mean"))).alias(f"m_{s}") for s in names],
+        *[F.max(F.when(sig == F.lit(s), F.col("sd"))).alias(f"sd_{s}") for s in names],
     )
     on_calendar = F.greatest(*[F.col(f"has_{s}") for s in SCORE_CALENDAR]) == 1
     on_base = F.col(f"has_{HY_OAS}") == 1

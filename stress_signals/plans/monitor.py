@@ -63,6 +63,7 @@ class MonitorRun:
     levels: Optional[rules.Levels] = None
     partition: bool = True
     partitions: Optional[int] = None
+    share: bool = False
 
     def __post_init__(self):
         self.keys = tuple(self.keys)
@@ -146,8 +147,21 @@ class MonitorRun:
 
     @property
     def daily(self) -> DataFrame:
-        """Per entity and date: every signal's value and z side by side, and the score."""
-        return self._memo("daily", lambda: stress.daily_panel(self.signals, keys=self.keys))
+        """Per entity and date: every signal's value and z side by side, and the score.
+
+        With ``share`` the panel is re-partitioned by the run keys: a query that
+        reads it several times (report tables joined together) then reuses that
+        one exchange instead of recomputing the window chain per branch.
+        """
+
+        def build():
+            d = stress.daily_panel(self.signals, keys=self.keys)
+            if self.share:
+                n = self.partitions or int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                d = d.repartition(n, *self.keys)
+            return d
+
+        return self._memo("daily", build)
 
     @property
     def scores(self) -> DataFrame:

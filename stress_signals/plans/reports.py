@@ -58,35 +58,39 @@ def snapshot_text(signal: Column, value: Column) -> Column:
     )
 
 
+def _long_panel(run: MonitorRun, items) -> DataFrame:
+    """Unpivot chosen columns of the per-date panel: ``items`` is a list of
+    (name, value column, mean column or None, sd column or None)."""
+    none = F.lit(None).cast("double")
+    arr = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("signal"),
+                v.alias("value"),
+                (m if m is not None else none).alias("mean"),
+                (sd if sd is not None else none).alias("sd"),
+            )
+            for name, v, m, sd in items
+        ]
+    )
+    return run.daily.select(*run.keys, "obs_date", F.inline(arr)).where(F.col("value").isNotNull())
+
+
+def _on_calendar(c: Column) -> Column:
+    return F.when(F.col("on_calendar"), c)
+
+
 def latest_values(run: MonitorRun) -> DataFrame:
-    """Latest non-missing value and date of every signal, z-score and stress column.
+    """Latest non-missing value and date of the report signals, z-scores and stress.
 
-    ``(keys, signal, obs_date, value)`` where z-scores appear as ``<signal>_z``.
+    ``(keys, signal, obs_date, value)``; z-scores appear as ``<signal>_z``.
     """
-    keys = list(run.keys)
-    sig = run.signals.select(
-        *keys,
-        "obs_date",
-        F.inline(
-            F.array(
-                F.struct(F.col("signal").alias("signal"), F.col("value").alias("v")),
-                F.struct(F.concat(F.col("signal"), F.lit("_z")).alias("signal"), F.col("z").alias("v")),
-            )
-        ),
-    )
-    st = run.stress.select(
-        *keys,
-        "obs_date",
-        F.inline(
-            F.array(
-                F.struct(F.lit(STRESS_SCORE).alias("signal"), F.col("stress_score").alias("v")),
-                F.struct(F.lit(STRESS_PROB).alias("signal"), F.col("stress_prob").alias("v")),
-            )
-        ),
-    )
-    rows = sig.unionByName(st).where(F.col("v").isNotNull())
-    return rows.groupBy(*keys, "signal").agg(
-        F.max("obs_date").alias("obs_date"), F.max_by("v", "obs_date").alias("value")
+    items = [(s, F.col(f"v_{s}"), None, None) for s in (HY_OAS, BBB_OAS, HY_MINUS_BBB, SPREAD_BPS, RRP_TOTAL, REPO_TOTAL)]
+    items += [(f"{s}_z", F.col(f"z_{s}"), None, None) for s in (HY_OAS, BBB_OAS, HY_MINUS_BBB, SPREAD_BPS, RRP_TOTAL, REPO_TOTAL)]
+    items += [(STRESS_SCORE, _on_calendar(F.col("stress_score")), None, None), (STRESS_PROB, _on_calendar(F.col("stress_prob")), None, None)]
+    rows = _long_panel(run, items)
+    return rows.groupBy(*run.keys, "signal").agg(
+        F.max("obs_date").alias("obs_date"), F.max_by("value", "obs_date").alias("value")
     )
 
 
@@ -157,30 +161,16 @@ def chart_points(run: MonitorRun) -> DataFrame:
     """Every chartable point ``(keys, signal, obs_date, value, mean, sd)``.
 
     Signal values carry their rolling mean and deviation (for moving bands),
-    z-scores appear as ``<signal>_z``, and the probability is scaled to percent.
+    the reverse-repo z-score appears as ``rrp_total_z``, and the probability is
+    scaled to percent.
     """
-    keys = list(run.keys)
-    sig = run.signals.select(*keys, "signal", "obs_date", "value", "mean", "sd")
-    z = run.signals.where(F.col("signal") == RRP_TOTAL).select(
-        *keys,
-        F.lit("rrp_total_z").alias("signal"),
-        "obs_date",
-        F.col("z").alias("value"),
-        F.lit(None).cast("double").alias("mean"),
-        F.lit(None).cast("double").alias("sd"),
-    )
-    none = F.lit(None).cast("double")
-    st = run.stress.select(
-        *keys,
-        "obs_date",
-        F.inline(
-            F.array(
-                F.struct(F.lit(STRESS_SCORE).alias("signal"), F.col("stress_score").alias("value"), none.alias("mean"), none.alias("sd")),
-                F.struct(F.lit(STRESS_PROB).alias("signal"), (F.col("stress_prob") * 100.0).alias("value"), none.alias("mean"), none.alias("sd")),
-            )
-        ),
-    ).select(*keys, "signal", "obs_date", "value", "mean", "sd")
-    return sig.unionByName(z).unionByName(st).where(F.col("value").isNotNull())
+    items = [(s, F.col(f"v_{s}"), F.col(f"m_{s}"), F.col(f"sd_{s}")) for s in (HY_OAS, BBB_OAS, HY_MINUS_BBB, SPREAD_BPS, REPO_TOTAL)]
+    items += [
+        ("rrp_total_z", F.col(f"z_{RRP_TOTAL}"), None, None),
+        (STRESS_SCORE, _on_calendar(F.col("stress_score")), None, None),
+        (STRESS_PROB, _on_calendar(F.col("stress_prob") * 100.0), None, None),
+    ]
+    return _long_panel(run, items)
 
 
 def chart_series(run: MonitorRun, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -229,11 +219,8 @@ def overlay_bands(run: MonitorRun, settings: MonitorSettings = DEFAULT_SETTINGS)
     if settings.include_repo:
         bands += [(REPO_TOTAL, settings.repo_z_level), (REPO_TOTAL, settings.repo_z_level + 0.5)]
     sigs = sorted({b[0] for b in bands})
-    shown = trailing_days(
-        run.signals.where(F.col("signal").isin(*sigs) & F.col("value").isNotNull()),
-        settings.chart_days,
-        keys=("entity_id", "signal"),
-    )
+    pts = chart_points(run).where(F.col("signal").isin(*sigs))
+    shown = trailing_days(pts, settings.chart_days, keys=("entity_id", "signal"))
     arr = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(float(k)).alias("k")) for s, k in bands])
     return (
         shown.select("entity_id", "signal", "obs_date", "mean", "sd", F.explode(F.filter(arr, lambda b: b.s == F.col("signal"))).alias("b"))
