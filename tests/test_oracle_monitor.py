@@ -1,5 +1,7 @@
 """The monitor queries against their DuckDB restatement on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from stress_signals import jobs
@@ -45,6 +47,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, reference):
-    assert_same(query(spark, sf001), duck(sf001, reference))
+def test_matches_reference_sql(spark, data_root, folder, name, query, reference):
+    root = os.path.join(data_root, folder)
+    assert_same(query(spark, root), duck(root, reference))
