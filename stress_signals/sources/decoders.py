@@ -61,8 +61,21 @@ REVERSE_SIDE_KEYS = ("RRP_TOTAL", "RRP_TOTAL_ACCEPTED", "REVERSE_REPO_TOTAL")
 BOTH_SIDES_KEY = "ALL"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one task per core.
+
+    A large landed table already scans in many splits and is left alone; a
+    table stored in few row groups (few splits) is redistributed round-robin
+    before bodies are parsed, so parsing is not confined to one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("doc", F.try_parse_json(F.col("body")))
+    return spread(responses).withColumn("doc", F.try_parse_json(F.col("body")))
 
 
 def in_window(d: Column, as_of: Optional[dt.date], lookback_days: Optional[int]) -> Column:
