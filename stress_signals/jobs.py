@@ -102,21 +102,17 @@ def forward_fill(spark: SparkSession, root: str, settings: MonitorSettings = S)
     )
 
 
-def _zsignals(run: MonitorRun) -> DataFrame:
-    return run.stats
-
-
 def rolling_stats(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
-    st = _zsignals(_run(spark, root, settings))
+    st = _run(spark, root, settings).stats
     return st.where(F.col("value").isNotNull()).select("entity_id", "signal", "obs_date", "n", "mean", "sd")
 
 
 def rolling_zscore(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
-    return _zsignals(_run(spark, root, settings)).select("entity_id", "signal", "obs_date", "value", "z")
+    return _run(spark, root, settings).stats.select("entity_id", "signal", "obs_date", "value", "z")
 
 
 def dynamic_threshold(spark: SparkSession, root: str, k: float = 1.75, settings: MonitorSettings = S) -> DataFrame:
-    st = _zsignals(_run(spark, root, settings))
+    st = _run(spark, root, settings).stats
     return st.where(F.col("mean").isNotNull()).select(
         "entity_id", "signal", "obs_date", (F.col("mean") + F.lit(float(k)) * F.col("sd")).alias("level")
     )

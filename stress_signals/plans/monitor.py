@@ -19,9 +19,10 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stress_signals.config import DEFAULT_SETTINGS, INPUT_SERIES, LEVEL_SETTINGS, REPO_TOTAL, MonitorSettings
+from stress_signals.config import DEFAULT_SETTINGS, LEVEL_SETTINGS, REPO_TOTAL, MonitorSettings
 from stress_signals.operators import align, rules, stress, windows
 from stress_signals.operators.observations import current_observations, lookback_filter
+from stress_signals.session import materialize
 
 KEYS = ("entity_id",)
 ALERT_COLUMNS = (
@@ -149,17 +150,14 @@ class MonitorRun:
     def daily(self) -> DataFrame:
         """Per entity and date: every signal's value and z side by side, and the score.
 
-        With ``share`` the panel is re-partitioned by the run keys: a query that
-        reads it several times (report tables joined together) then reuses that
-        one exchange instead of recomputing the window chain per branch.
+        With ``share`` the panel is materialized (checkpointed) when first built:
+        a query that reads it several times -- report tables joined together --
+        then scans it instead of recomputing the window chain per branch.
         """
 
         def build():
             d = stress.daily_panel(self.signals, keys=self.keys)
-            if self.share:
-                n = self.partitions or int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-                d = d.repartition(n, *self.keys)
-            return d
+            return materialize(d) if self.share else d
 
         return self._memo("daily", build)
 

@@ -29,8 +29,8 @@ from stress_signals.functions.json_fields import (
     field,
     first_present_key,
     is_object,
-    kind,
 )
+from stress_signals.session import materialize
 from stress_signals.sources.responses import dataset_name
 
 FRED = ("fred",)
@@ -345,15 +345,6 @@ def _children(level: DataFrame) -> DataFrame:
     )
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize one search level and cut its lineage (reliable checkpoint when
-    the session has a checkpoint folder, else a persisted copy)."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def nested_record_variants(spark: SparkSession, responses: DataFrame, max_depth: int = 100) -> DataFrame:
     """Record objects at any depth of each parsed body: ``(response_id, path, depth, record)``.
 
@@ -373,7 +364,7 @@ def nested_record_variants(spark: SparkSession, responses: DataFrame, max_depth:
     )
     found = []
     for _ in range(max_depth):
-        level = _cut(_children(level))
+        level = materialize(_children(level))
         if level.isEmpty():
             break
         found.append(level.where(F.col("is_record")))
@@ -432,11 +423,6 @@ def liquidity_swaps(
     )
 
 
-def value_kind(e: Column, name: str) -> Column:
-    """Type name of one field of a record (for diagnostics)."""
-    return kind(field(e, name))
-
-
 # ---------------------------------------------------------------- routing
 
 
@@ -456,8 +442,9 @@ def decode_chosen(
     value, seq)`` with ``seq`` the document order inside the body; ``errors``
     lists chosen responses whose catalog dataset has no decoder.
     """
-    chosen = responses.join(
-        selected.where(F.col("status") == "ok").select("response_id"), "response_id", "left_semi"
+    # The chosen responses feed four decoders; compute them once.
+    chosen = materialize(
+        spread(responses.join(selected.where(F.col("status") == "ok").select("response_id"), "response_id", "left_semi"))
     )
     cat = catalog.where(F.col("enabled"))
     fred_cat = cat.where(dataset_name().isin(*FRED)).select("request_id", "series_id")

@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stress_signals.config import MonitorSettings
 from stress_signals.plans import daily, history, outputs
 from stress_signals.operators.observations import current_observations
 from stress_signals.sources import tables
