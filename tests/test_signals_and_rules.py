@@ -47,7 +47,9 @@ def test_stress_score_cases(spark):
             (1, "rrp_total", day(4), 3.0),
         ],
         "entity_id long, signal string, obs_date date, z double",
-    ).withColumn("value", F.lit(None).cast("double"))
+    )
+    for c in ("value", "mean", "sd"):
+        z = z.withColumn(c, F.lit(None).cast("double"))
     panel = {r.obs_date: r for r in stress.stress_panel(stress.stress_score(z)).collect()}
     assert set(panel) == {day(1), day(2), day(3)}
     assert panel[day(1)].stress_score == pytest.approx(1.55)
