@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
+from typing import Optional
 
 # The six input series an entity may deliver.
 HY_OAS = "hy_oas"
@@ -59,6 +60,10 @@ class MonitorSettings:
     send_only_on_alert: bool = True
     title: str = "Stress Monitor"
     chart_days: int = 90
+    # Round the SOFR-EFFR spread to this many decimals before it is tested and
+    # z-scored (None keeps the plain double arithmetic, where 5.43 - 5.33 gives
+    # 9.999999999999964 bps and misses a 10 bps level).
+    spread_decimals: Optional[int] = None
 
     def with_(self, **changes) -> "MonitorSettings":
         return replace(self, **changes)

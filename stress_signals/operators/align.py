@@ -56,12 +56,13 @@ def has_credit() -> Column:
     return F.col(HY_OAS).isNotNull() | F.col(BBB_OAS).isNotNull()
 
 
-def with_rates_filled(wide: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def with_rates_filled(wide: DataFrame, keys: Sequence[str] = KEYS, spread_decimals=None) -> DataFrame:
     """Add ``sofr_ff``, ``effr_ff`` and ``spread_bps`` on rate dates.
 
     Each rate is carried forward with no limit over the dates that have SOFR or
     EFFR; dates with neither rate do not take part (they sit in another window
-    partition), and leading gaps stay NULL.
+    partition), and leading gaps stay NULL. ``spread_decimals`` optionally
+    rounds the spread (half up) to absorb binary noise in the difference.
     """
     w = (
         Window.partitionBy(*keys, "_rate_day")
@@ -71,9 +72,10 @@ def with_rates_filled(wide: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     filled = wide.withColumn("_rate_day", has_rate())
     filled = filled.withColumn("sofr_ff", F.when(F.col("_rate_day"), F.last(SOFR, ignorenulls=True).over(w)))
     filled = filled.withColumn("effr_ff", F.when(F.col("_rate_day"), F.last(EFFR, ignorenulls=True).over(w)))
-    return filled.withColumn(
-        "spread_bps", (F.col("sofr_ff") - F.col("effr_ff")) * F.lit(100.0)
-    ).drop("_rate_day")
+    spread = (F.col("sofr_ff") - F.col("effr_ff")) * F.lit(100.0)
+    if spread_decimals is not None:
+        spread = F.round(spread, spread_decimals)
+    return filled.withColumn("spread_bps", spread).drop("_rate_day")
 
 
 def series_difference(wide: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -65,6 +65,7 @@ class MonitorRun:
     partition: bool = True
     partitions: Optional[int] = None
     share: bool = False
+    spread_decimals: Optional[int] = None
 
     def __post_init__(self):
         self.keys = tuple(self.keys)
@@ -80,6 +81,7 @@ class MonitorRun:
             window=settings.window,
             include_repo=settings.include_repo,
             levels=rules.default_levels(settings),
+            spread_decimals=settings.spread_decimals,
         )
 
     def _memo(self, name, build):
@@ -123,7 +125,9 @@ class MonitorRun:
 
     @property
     def filled(self) -> DataFrame:
-        return self._memo("filled", lambda: align.with_rates_filled(self.wide, keys=self.keys))
+        return self._memo(
+            "filled", lambda: align.with_rates_filled(self.wide, keys=self.keys, spread_decimals=self.spread_decimals)
+        )
 
     @property
     def signals(self) -> DataFrame:

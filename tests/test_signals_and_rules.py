@@ -134,3 +134,9 @@ def test_as_of_excludes_later_rows(spark):
     rows = series_rows(1, "hy_oas", [6.5]) + [(1, "hy_oas", AS_OF.replace(year=2027), 9.0, LANDED)]
     got = alerts(spark, rows)
     assert got[1].value == 6.5
+
+
+def test_opt_in_spread_rounding_absorbs_binary_noise(spark):
+    rows = series_rows(1, "sofr", [5.43]) + series_rows(1, "effr", [5.33])
+    assert 6 not in alerts(spark, rows)
+    assert alerts(spark, rows, spread_decimals=6)[6].value == 10.0

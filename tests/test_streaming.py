@@ -57,3 +57,20 @@ def test_stream_fetch_health_equals_batch(spark, sf0001):
     stage(parts[1:], landing)
     final = streams.stream_fetch_health(spark, landing, paths, max_files_per_trigger=1)
     assert_same(final, resp.fetch_health(resp.select_response(r)).toPandas())
+
+
+def test_stream_decode_equals_batch(spark, sf0001):
+    from stress_signals.sources import decoders
+
+    r = tables.responses(spark, sf0001)
+    cat = tables.catalog(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    parts = split_by_time(r, "response_id", os.path.join(work, "parts"))
+    landing = os.path.join(work, "landing")
+    paths = streams.StreamPaths(os.path.join(work, "job"))
+    stage(parts[:2], landing)
+    streams.stream_decode_responses(spark, landing, cat, paths, max_files_per_trigger=1)
+    stage(parts[2:], landing)
+    final = streams.stream_decode_responses(spark, landing, cat, paths, max_files_per_trigger=1)
+    expected, _ = decoders.decode_fetches(spark, r, cat, resp.select_response(r))
+    assert_same(final, expected.toPandas())
