@@ -56,13 +56,17 @@ def has_credit() -> Column:
     return F.col(HY_OAS).isNotNull() | F.col(BBB_OAS).isNotNull()
 
 
-def with_rates_filled(wide: DataFrame, keys: Sequence[str] = KEYS, spread_decimals=None) -> DataFrame:
+def with_rates_filled(
+    wide: DataFrame, keys: Sequence[str] = KEYS, spread_decimals=None, with_sources: bool = False
+) -> DataFrame:
     """Add ``sofr_ff``, ``effr_ff`` and ``spread_bps`` on rate dates.
 
     Each rate is carried forward with no limit over the dates that have SOFR or
     EFFR; dates with neither rate do not take part (they sit in another window
     partition), and leading gaps stay NULL. ``spread_decimals`` optionally
     rounds the spread (half up) to absorb binary noise in the difference.
+    ``with_sources`` also adds ``sofr_src`` and ``effr_src``: the dates the
+    carried values come from.
     """
     w = (
         Window.partitionBy(*keys, "_rate_day")
@@ -72,6 +76,10 @@ def with_rates_filled(wide: DataFrame, keys: Sequence[str] = KEYS, spread_decima
     filled = wide.withColumn("_rate_day", has_rate())
     filled = filled.withColumn("sofr_ff", F.when(F.col("_rate_day"), F.last(SOFR, ignorenulls=True).over(w)))
     filled = filled.withColumn("effr_ff", F.when(F.col("_rate_day"), F.last(EFFR, ignorenulls=True).over(w)))
+    if with_sources:
+        for rate in (SOFR, EFFR):
+            src = F.last(F.when(F.col(rate).isNotNull(), F.col("obs_date")), ignorenulls=True).over(w)
+            filled = filled.withColumn(f"{rate}_src", F.when(F.col("_rate_day"), src))
     spread = (F.col("sofr_ff") - F.col("effr_ff")) * F.lit(100.0)
     if spread_decimals is not None:
         spread = F.round(spread, spread_decimals)
@@ -90,13 +98,15 @@ def asof_spread(filled: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return filled.where(has_rate()).select(*keys, "obs_date", "sofr_ff", "effr_ff", "spread_bps")
 
 
-def to_signals(filled: DataFrame, include_repo, keys: Sequence[str] = KEYS) -> DataFrame:
+def to_signals(filled: DataFrame, include_repo, keys: Sequence[str] = KEYS, with_sources: bool = False) -> DataFrame:
     """Wide frame -> long signal rows ``(keys, signal, obs_date, value)``.
 
     Each signal keeps its own calendar: inputs on their own dates, HY-BBB on
     credit dates (NULL unless both), rates and their spread on rate dates.
     ``include_repo`` is a bool or a boolean column (per-entity settings). The
     unpivot is an ``inline`` generator, which keeps the entity partitioning.
+    With ``with_sources`` (see ``with_rates_filled``) rows also carry ``src``,
+    the oldest date a carried rate value comes from (NULL for other signals).
     """
     repo_on = include_repo if isinstance(include_repo, Column) else F.lit(bool(include_repo))
     rows = [
@@ -109,9 +119,21 @@ def to_signals(filled: DataFrame, include_repo, keys: Sequence[str] = KEYS) -> D
         (RRP_TOTAL, F.col(RRP_TOTAL), F.col(RRP_TOTAL).isNotNull()),
         (REPO_TOTAL, F.col(REPO_TOTAL), F.col(REPO_TOTAL).isNotNull() & F.coalesce(repo_on, F.lit(False))),
     ]
+    def src(name):
+        if not with_sources:
+            return []
+        col = {
+            SOFR: F.col("sofr_src"),
+            EFFR: F.col("effr_src"),
+            SPREAD_BPS: F.least(F.col("sofr_src"), F.col("effr_src")),
+        }.get(name, F.lit(None).cast("date"))
+        return [col.alias("src")]
+
     structs = F.array(
         *[
-            F.struct(F.lit(name).alias("signal"), value.cast("double").alias("value"), present.alias("present"))
+            F.struct(
+                F.lit(name).alias("signal"), value.cast("double").alias("value"), present.alias("present"), *src(name)
+            )
             for name, value, present in rows
         ]
     )

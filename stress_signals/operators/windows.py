@@ -51,7 +51,11 @@ def rolling_stats(
 def _fixed_window(long: DataFrame, window: int, keys, signal_col) -> DataFrame:
     part = [*keys, signal_col, F.col("value").isNull()]
     frame = Window.partitionBy(*part).orderBy("obs_date").rowsBetween(1 - window, Window.currentRow)
-    whole = Window.partitionBy(*part)
+    # Same partitioning and order as the frame, so both run in one window operator
+    # over one sort.
+    whole = Window.partitionBy(*part).orderBy("obs_date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     v = F.col("value")
     out = long.select(
         "*",

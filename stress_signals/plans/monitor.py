@@ -84,6 +84,11 @@ class MonitorRun:
             spread_decimals=settings.spread_decimals,
         )
 
+    def use_signals(self, signals: DataFrame) -> None:
+        """Take precomputed signal rows ``(keys, signal, obs_date, value, n, mean,
+        sd, z)`` instead of building them from ``clean``."""
+        self._cache["signals"] = signals
+
     def _memo(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
