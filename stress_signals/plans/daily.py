@@ -23,9 +23,16 @@ from stress_signals.sources.responses import ingest_landed_responses, select_res
 
 
 def todays_fetches(responses: DataFrame, catalog: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Attempts of each entity's latest fetch day (not after the run date) per enabled request."""
+    """Attempts of each entity's latest fetch day (not after the run date) per enabled request.
+
+    Only the attempt columns are kept -- bodies are the bulk of the table and
+    are joined back by response id for the chosen attempts alone, so they never
+    travel through the shuffle by (entity, request), where a busy entity would
+    concentrate them on one task.
+    """
     enabled = catalog.where(F.col("enabled")).select("request_id")
-    cand = responses.where(F.to_date("fetched_at") <= F.lit(settings.as_of)).join(enabled, "request_id", "left_semi")
+    attempts = responses.drop("body")
+    cand = attempts.where(F.to_date("fetched_at") <= F.lit(settings.as_of)).join(enabled, "request_id", "left_semi")
     day = F.to_date("fetched_at")
     last_day = cand.groupBy("entity_id", "request_id").agg(F.max(day).alias("fetch_date"))
     return cand.join(last_day, ["entity_id", "request_id"]).where(day == F.col("fetch_date")).drop("fetch_date")
@@ -41,7 +48,7 @@ def decoded_series(
     fetches = todays_fetches(responses, catalog, settings)
     selected = select_response(fetches)
     series, errors = decoders.load_series(
-        spark, fetches, catalog, selected, settings.as_of, settings.lookback_days
+        spark, responses, catalog, selected, settings.as_of, settings.lookback_days
     )
     return series, selected, errors
 
@@ -55,7 +62,7 @@ def daily_stress_monitor(
     return run.alerts().select("entity_id", *ALERT_COLUMNS)
 
 
-def quarantine(fetches: DataFrame, selected: DataFrame, errors: DataFrame) -> DataFrame:
+def quarantine(responses: DataFrame, fetches: DataFrame, selected: DataFrame, errors: DataFrame) -> DataFrame:
     """Failed fetches and responses that could not be decoded, with a reason."""
     failed = selected.where(F.col("status") != "ok").select(
         F.lit(None).cast("bigint").alias("response_id"),
@@ -63,7 +70,8 @@ def quarantine(fetches: DataFrame, selected: DataFrame, errors: DataFrame) -> Da
         "request_id",
         F.concat(F.lit("fetch "), F.col("status")).alias("reason"),
     )
-    judged = ingest_landed_responses(fetches).where(F.col("status") == "malformed").select(
+    landed = responses.join(fetches.select("response_id"), "response_id", "left_semi")
+    judged = ingest_landed_responses(landed).where(F.col("status") == "malformed").select(
         "response_id", "entity_id", "request_id", "reason"
     )
     return failed.unionByName(judged).unionByName(errors.select("response_id", "entity_id", "request_id", "reason"))
@@ -88,9 +96,9 @@ def run_daily_job(
     out = out_dir.rstrip("/")
     fetches = todays_fetches(responses, catalog, settings)
     selected = select_response(fetches)
-    series, errors = decoders.load_series(spark, fetches, catalog, selected, settings.as_of, settings.lookback_days)
+    series, errors = decoders.load_series(spark, responses, catalog, selected, settings.as_of, settings.lookback_days)
     write_run(series, f"{out}/decoded_observations", settings.as_of)
-    write_run(quarantine(fetches, selected, errors), f"{out}/quarantine", settings.as_of)
+    write_run(quarantine(responses, fetches, selected, errors), f"{out}/quarantine", settings.as_of)
 
     stored = spark.read.parquet(f"{out}/decoded_observations").where(F.col("as_of") == F.lit(settings.as_of)).drop("as_of")
     run = MonitorRun.from_settings(stored, settings)
