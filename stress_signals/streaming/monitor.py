@@ -129,7 +129,16 @@ def stream_decode_responses(
         fetches = selected.select(
             "entity_id", "fetch_date", F.lit("fetch").alias("kind"), "request_id", "status", "response_id"
         )
-        bad = errors.join(raw.select("response_id", F.to_date("fetched_at").alias("fetch_date")), "response_id").select(
+        chosen = raw.join(selected.where(F.col("status") == "ok").select("response_id"), "response_id", "left_semi")
+        malformed = resp.ingest_landed_responses(chosen).where(F.col("status") == "malformed").select(
+            "response_id", "entity_id", "request_id", "reason"
+        )
+        _, fred_rejects = decoders.fred_observations(chosen, with_rejects=True)
+        fred_bad = fred_rejects.join(chosen.select("response_id", "request_id"), "response_id").select(
+            "response_id", "entity_id", "request_id", "reason"
+        )
+        reasons = errors.unionByName(malformed).unionByName(fred_bad)
+        bad = reasons.join(raw.select("response_id", F.to_date("fetched_at").alias("fetch_date")), "response_id").select(
             "entity_id", "fetch_date", F.lit("quarantine").alias("kind"), "request_id", "response_id", F.col("reason").alias("status")
         )
         return values.unionByName(fetches, allowMissingColumns=True).unionByName(bad, allowMissingColumns=True)
