@@ -423,3 +423,19 @@ def report_email_render(spark: SparkSession, root: str, settings: MonitorSetting
     ents = _entities(spark, root)
     digest = reports.alert_digest(run, run.alerts(), ents, settings)
     return render.render_mail(digest, reports.snapshot(run, ents, settings), reports.chart_series(run, settings))
+
+
+def stress_contributions(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """What drives each entity's stress score on each date: the weighted z terms."""
+    from stress_signals.operators.stress import stress_contributions as contributions
+
+    return contributions(_run(spark, root, settings).daily)
+
+
+def alert_staleness(spark: SparkSession, root: str, stale_days: int = 5, settings: MonitorSettings = S) -> DataFrame:
+    """Fired alerts with the age of the value they tested (rules have no age limit)."""
+    alerts = stress_alerts(spark, root, settings)
+    age = F.datediff(F.lit(settings.as_of), F.col("obs_date"))
+    return alerts.select(
+        "entity_id", "rule_order", "name", "severity", "obs_date", age.alias("days_old"), (age > stale_days).alias("stale")
+    )

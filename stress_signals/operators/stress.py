@@ -88,3 +88,32 @@ def stress_panel(scores: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         .withColumn("current_regime", classify_regime(F.coalesce(latest_prob, F.lit(0.0))))
         .select(*keys, "obs_date", "stress_score", "stress_prob", "regime", "current_regime", "n_present")
     )
+
+
+def stress_contributions(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Each weighted z term of the stress score per entity and date, and its share.
+
+    ``(keys, obs_date, signal, weight, z, contribution, share)``: the
+    contribution is weight x z as it entered the score (0 for a missing z, and
+    for reverse repo and repo off the high-yield calendar); the share is the
+    contribution over the sum of absolute contributions (NULL when all are 0).
+    One row per score date and weighted signal, so the terms add up to the score.
+    """
+    on_base = F.col(f"has_{HY_OAS}") == 1
+    terms = []
+    for s, weight in SCORE_WEIGHTS:
+        z = F.col(f"z_{s}")
+        used = F.when(on_base, z) if s in BASE_ONLY else z
+        terms.append(
+            F.struct(
+                F.lit(s).alias("signal"),
+                F.lit(weight).alias("weight"),
+                used.alias("z"),
+                (F.lit(weight) * F.coalesce(used, F.lit(0.0))).alias("contribution"),
+            )
+        )
+    rows = daily.where(F.col("on_calendar")).select(*keys, "obs_date", "stress_score", F.inline(F.array(*terms)))
+    total = F.sum(F.abs(F.col("contribution"))).over(Window.partitionBy(*keys, "obs_date"))
+    return rows.withColumn("share", F.when(total > 0, F.col("contribution") / total)).select(
+        *keys, "obs_date", "signal", "weight", "z", "contribution", "share"
+    )

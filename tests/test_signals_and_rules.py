@@ -140,3 +140,14 @@ def test_opt_in_spread_rounding_absorbs_binary_noise(spark):
     rows = series_rows(1, "sofr", [5.43]) + series_rows(1, "effr", [5.33])
     assert 6 not in alerts(spark, rows)
     assert alerts(spark, rows, spread_decimals=6)[6].value == 10.0
+
+
+def test_contributions_add_up_to_the_score(spark, sf0001):
+    from stress_signals import jobs
+
+    contrib = jobs.stress_contributions(spark, sf0001)
+    sums = contrib.groupBy("entity_id", "obs_date").agg(F.sum("contribution").alias("total"))
+    panel = jobs.stress_panel(spark, sf0001).select("entity_id", "obs_date", "stress_score")
+    worst = sums.join(panel, ["entity_id", "obs_date"]).select(F.max(F.abs(F.col("total") - F.col("stress_score")))).first()[0]
+    assert worst is not None and worst < 1e-9
+    assert contrib.count() == panel.count() * 6
