@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("series_observations", "api_responses", "series_catalog", "entities", "subscriptions", "monitor_settings")
@@ -35,14 +36,16 @@ def rows(df: pd.DataFrame, columns, digits: int = 6):
     for rec in df[list(columns)].itertuples(index=False):
         vals = []
         for v in rec:
-            if v is pd.NaT:
+            if v is pd.NaT or v is pd.NA:
                 v = None
             elif isinstance(v, float) and math.isnan(v):
                 v = None
             elif isinstance(v, pd.Timestamp):
                 v = v.to_pydatetime()
-            elif hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+            elif isinstance(v, np.ndarray):
                 v = tuple(v.tolist())
+            elif isinstance(v, np.generic):
+                v = v.item()
             elif isinstance(v, list):
                 v = tuple(v)
             vals.append(v)
