@@ -64,3 +64,17 @@ FROM entities e CROSS JOIN lines l
 LEFT JOIN latest_vals v ON v.entity_id = e.entity_id AND v.signal = l.signal""",
     alerts=False,
 )
+
+FORMAT_LATEST = f"SELECT entity_id, signal, text FROM ({SNAPSHOT})"
+
+ALERT_OUTBOX = monitor_query(
+    f""", gate AS (
+  SELECT e.entity_id, CAST(coalesce(a.n, 0) AS BIGINT) AS n_alerts,
+    CASE WHEN coalesce(a.n, 0) > 0 THEN 'ALERT' ELSE 'STATUS' END AS tag
+  FROM entities e LEFT JOIN (SELECT entity_id, count(*) AS n FROM alerts GROUP BY 1) a USING (entity_id)
+),
+rec AS ({SUBSCRIBER_RECIPIENTS})
+SELECT g.entity_id, r.recipient, g.tag, '[' || g.tag || '] Stress Monitor' AS subject, g.n_alerts
+FROM gate g JOIN rec r USING (entity_id)
+WHERE g.n_alerts > 0 OR r.quiet"""
+)

@@ -11,6 +11,8 @@ from tests.compare import assert_same, duck
 
 CASES = [
     ("snapshot", jobs.snapshot, reports_sql.SNAPSHOT),
+    ("format_latest", jobs.format_latest, reports_sql.FORMAT_LATEST),
+    ("alert_outbox", jobs.alert_outbox, reports_sql.ALERT_OUTBOX),
     ("threshold_levels", jobs.threshold_levels, reports_sql.THRESHOLD_LEVELS),
     ("format_thresholds", jobs.format_thresholds, reports_sql.FORMAT_THRESHOLDS),
     ("subscriber_recipients", jobs.subscriber_recipients, reports_sql.SUBSCRIBER_RECIPIENTS),
