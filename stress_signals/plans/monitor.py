@@ -19,7 +19,7 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stress_signals.config import DEFAULT_SETTINGS, LEVEL_SETTINGS, REPO_TOTAL, MonitorSettings
+from stress_signals.config import DEFAULT_SETTINGS, LEVEL_SETTINGS, Z_SIGNALS, MonitorSettings
 from stress_signals.operators import align, rules, stress, windows
 from stress_signals.operators.observations import current_observations, lookback_filter
 from stress_signals.session import materialize
@@ -136,7 +136,8 @@ class MonitorRun:
 
     @property
     def signals(self) -> DataFrame:
-        """``(keys, signal, obs_date, value, z)``: the signal panel."""
+        """``(keys, signal, obs_date, value, n, mean, sd, z)``: the signal panel
+        with rolling statistics (z only for the z-scored signals)."""
 
         def build():
             repo = F.col(self.include_repo) if isinstance(self.include_repo, str) else self.include_repo
@@ -147,13 +148,12 @@ class MonitorRun:
 
     def _with_z(self, long: DataFrame) -> DataFrame:
         stats = windows.rolling_stats(long, self.window, keys=self.keys)
-        zs = F.col("signal").isin(*[s for s in ("hy_oas", "bbb_oas", "hy_minus_bbb", "sofr_effr_spread_bps", "rrp_total", REPO_TOTAL)])
-        return stats.withColumn("z", F.when(zs, F.col("z")))
+        return stats.withColumn("z", F.when(F.col("signal").isin(*Z_SIGNALS), F.col("z")))
 
     @property
     def stats(self) -> DataFrame:
         """Rolling statistics of the z-scored signals (n, mean, sd per row)."""
-        return self.signals.where(F.col("signal").isin("hy_oas", "bbb_oas", "hy_minus_bbb", "sofr_effr_spread_bps", "rrp_total", REPO_TOTAL))
+        return self.signals.where(F.col("signal").isin(*Z_SIGNALS))
 
     @property
     def daily(self) -> DataFrame:
@@ -182,8 +182,7 @@ class MonitorRun:
     def rule_stats(self) -> DataFrame:
         def build():
             metrics = rules.metric_rows(self.daily, keys=self.keys)
-            stats = rules.latest_stats(metrics, keys=[*self.keys])
-            return stats
+            return rules.latest_stats(metrics, keys=[*self.keys])
 
         return self._memo("rule_stats", build)
 
