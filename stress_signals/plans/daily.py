@@ -62,19 +62,28 @@ def daily_stress_monitor(
     return run.alerts().select("entity_id", *ALERT_COLUMNS)
 
 
-def quarantine(responses: DataFrame, fetches: DataFrame, selected: DataFrame, errors: DataFrame) -> DataFrame:
-    """Failed fetches and responses that could not be decoded, with a reason."""
+def quarantine(responses: DataFrame, selected: DataFrame, errors: DataFrame) -> DataFrame:
+    """Failed fetches and chosen responses that could not be decoded (malformed
+    bodies, FRED error bodies, datasets without a decoder), with a reason."""
     failed = selected.where(F.col("status") != "ok").select(
         F.lit(None).cast("bigint").alias("response_id"),
         "entity_id",
         "request_id",
         F.concat(F.lit("fetch "), F.col("status")).alias("reason"),
     )
-    landed = responses.join(fetches.select("response_id"), "response_id", "left_semi")
-    judged = ingest_landed_responses(landed).where(F.col("status") == "malformed").select(
+    chosen = responses.join(selected.where(F.col("status") == "ok").select("response_id"), "response_id", "left_semi")
+    judged = ingest_landed_responses(chosen).where(F.col("status") == "malformed").select(
         "response_id", "entity_id", "request_id", "reason"
     )
-    return failed.unionByName(judged).unionByName(errors.select("response_id", "entity_id", "request_id", "reason"))
+    _, fred_rejects = decoders.fred_observations(chosen, with_rejects=True)
+    fred_bad = fred_rejects.join(chosen.select("response_id", "request_id"), "response_id").select(
+        "response_id", "entity_id", "request_id", "reason"
+    )
+    return (
+        failed.unionByName(judged)
+        .unionByName(fred_bad)
+        .unionByName(errors.select("response_id", "entity_id", "request_id", "reason"))
+    )
 
 
 def run_daily_job(
@@ -98,7 +107,7 @@ def run_daily_job(
     selected = select_response(fetches)
     series, errors = decoders.load_series(spark, responses, catalog, selected, settings.as_of, settings.lookback_days)
     write_run(series, f"{out}/decoded_observations", settings.as_of)
-    write_run(quarantine(responses, fetches, selected, errors), f"{out}/quarantine", settings.as_of)
+    write_run(quarantine(responses, selected, errors), f"{out}/quarantine", settings.as_of)
 
     stored = spark.read.parquet(f"{out}/decoded_observations").where(F.col("as_of") == F.lit(settings.as_of)).drop("as_of")
     run = MonitorRun.from_settings(stored, settings)
