@@ -72,7 +72,7 @@ def chart_images(charts: DataFrame) -> DataFrame:
         F.lit('</h4><img alt="'),
         title,
         F.lit('" src="data:image/svg+xml;base64,'),
-        F.base64(F.encode(svg, "UTF-8")),
+        F.regexp_replace(F.base64(F.encode(svg, "UTF-8")), r"\s", ""),
         F.lit('"/>'),
     )
     return per_chart.select("entity_id", "chart", img.alias("img"))
