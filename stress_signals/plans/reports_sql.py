@@ -78,3 +78,37 @@ SELECT g.entity_id, r.recipient, g.tag, '[' || g.tag || '] Stress Monitor' AS su
 FROM gate g JOIN rec r USING (entity_id)
 WHERE g.n_alerts > 0 OR r.quiet"""
 )
+
+_CHART_POINTS = """, pts AS (
+  SELECT entity_id, 1 AS chart, signal, obs_date, value, 6.0::DOUBLE AS stress_level, 7.5::DOUBLE AS crisis_level
+    FROM zs WHERE signal = 'hy_oas' AND value IS NOT NULL
+  UNION ALL SELECT entity_id, 2, signal, obs_date, value, 2.5::DOUBLE, 3.25::DOUBLE
+    FROM zs WHERE signal = 'bbb_oas' AND value IS NOT NULL
+  UNION ALL SELECT entity_id, 3, signal, obs_date, value, 10.0::DOUBLE, 20.0::DOUBLE
+    FROM zs WHERE signal = 'sofr_effr_spread_bps' AND value IS NOT NULL
+  UNION ALL SELECT entity_id, 4, 'rrp_total_z', obs_date, z, 2.25::DOUBLE, 2.75::DOUBLE
+    FROM zs WHERE signal = 'rrp_total' AND z IS NOT NULL
+  UNION ALL SELECT entity_id, 5, signal, obs_date, value, mean + 1.75::DOUBLE * sd, mean + 2.75::DOUBLE * sd
+    FROM zs WHERE signal = 'hy_minus_bbb' AND value IS NOT NULL
+  UNION ALL SELECT entity_id, 7, 'stress_score', obs_date, stress_score, 1.10::DOUBLE, 1.73::DOUBLE FROM stress
+  UNION ALL SELECT entity_id, 8, 'stress_prob', obs_date, stress_prob * 100.0::DOUBLE, 75.0::DOUBLE, 85.0::DOUBLE FROM stress
+),
+shown AS (
+  SELECT * FROM (SELECT *, max(obs_date) OVER (PARTITION BY entity_id, chart) AS last FROM pts)
+  WHERE obs_date >= last - INTERVAL 90 DAY
+)
+"""
+
+CHART_SERIES = monitor_query(
+    _CHART_POINTS + "SELECT entity_id, chart, signal, obs_date, value, stress_level, crisis_level FROM shown",
+    alerts=False,
+)
+
+OVERLAY_BANDS = monitor_query(
+    _CHART_POINTS
+    + """SELECT entity_id, signal, k, obs_date, level FROM (
+  SELECT entity_id, signal, 1.75::DOUBLE AS k, obs_date, stress_level AS level FROM shown WHERE chart = 5
+  UNION ALL SELECT entity_id, signal, 2.75::DOUBLE, obs_date, crisis_level FROM shown WHERE chart = 5
+) WHERE level IS NOT NULL""",
+    alerts=False,
+)

@@ -12,6 +12,8 @@ from tests.compare import assert_same, duck
 CASES = [
     ("snapshot", jobs.snapshot, reports_sql.SNAPSHOT),
     ("format_latest", jobs.format_latest, reports_sql.FORMAT_LATEST),
+    ("chart_series", jobs.chart_series, reports_sql.CHART_SERIES),
+    ("overlay_bands", jobs.overlay_bands, reports_sql.OVERLAY_BANDS),
     ("alert_outbox", jobs.alert_outbox, reports_sql.ALERT_OUTBOX),
     ("threshold_levels", jobs.threshold_levels, reports_sql.THRESHOLD_LEVELS),
     ("format_thresholds", jobs.format_thresholds, reports_sql.FORMAT_THRESHOLDS),
