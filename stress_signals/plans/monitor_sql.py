@@ -485,3 +485,26 @@ FROM (SELECT entity_id, rule_order,
 WHERE f IS DISTINCT FROM c""",
     mode="views",
 )
+
+STRESS_CONTRIBUTIONS = monitor_query(
+    """, terms AS (
+  SELECT s.entity_id, s.obs_date, w.signal, w.weight,
+    CASE WHEN w.signal IN ('rrp_total', 'repo_total') AND NOT s.has_hy THEN NULL ELSE z.z END AS z
+  FROM (SELECT run, entity_id, obs_date, bool_or(signal = 'hy_oas') AS has_hy FROM zs GROUP BY 1, 2, 3
+        HAVING bool_or(signal IN ('hy_oas', 'bbb_oas', 'hy_minus_bbb', 'sofr_effr_spread_bps'))) s
+  CROSS JOIN (VALUES ('hy_oas', 0.35::DOUBLE), ('bbb_oas', 0.20::DOUBLE), ('hy_minus_bbb', 0.20::DOUBLE),
+                     ('sofr_effr_spread_bps', 0.15::DOUBLE), ('rrp_total', 0.05::DOUBLE), ('repo_total', 0.05::DOUBLE)) w(signal, weight)
+  LEFT JOIN zs z ON z.run = s.run AND z.entity_id = s.entity_id AND z.obs_date = s.obs_date AND z.signal = w.signal
+),
+contrib AS (SELECT *, weight * coalesce(z, 0.0::DOUBLE) AS contribution FROM terms)
+SELECT entity_id, obs_date, signal, weight, z, contribution,
+  CASE WHEN sum(abs(contribution)) OVER (PARTITION BY entity_id, obs_date) > 0
+       THEN contribution / sum(abs(contribution)) OVER (PARTITION BY entity_id, obs_date) END AS share
+FROM contrib""",
+    alerts=False,
+)
+
+ALERT_STALENESS = monitor_query(
+    "SELECT entity_id, rule_order, name, severity, obs_date, "
+    "CAST(DATE '2026-12-31' - obs_date AS INTEGER) AS days_old, (DATE '2026-12-31' - obs_date) > 5 AS stale FROM alerts"
+)

@@ -38,6 +38,8 @@ CASES = [
     ("top_stressed_entities", jobs.top_stressed_entities, sql.TOP_STRESSED_ENTITIES),
     ("regime_summary", jobs.regime_summary, sql.REGIME_SUMMARY),
     ("stress_alerts", jobs.stress_alerts, sql.STRESS_ALERTS),
+    ("stress_contributions", jobs.stress_contributions, sql.STRESS_CONTRIBUTIONS),
+    ("alert_staleness", jobs.alert_staleness, sql.ALERT_STALENESS),
     ("alert_repo_z", jobs.alert_repo_z, sql.one_rule(9, include_repo=True)),
     ("alert_gate", jobs.alert_gate, sql.ALERT_GATE),
     ("alert_changes", jobs.alert_changes, sql.ALERT_CHANGES),
