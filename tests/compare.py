@@ -80,7 +80,7 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6):
     expected = _dates_as_dates(expected, date_cols)
     a = rows(got, columns, digits)
     b = rows(expected, columns, digits)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     rel = 10.0 ** -digits
     diffs = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel) for p, q in zip(x, y))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

@@ -50,7 +50,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,query,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, query, reference):
+@pytest.mark.parametrize("name,query,expected_sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, name, query, expected_sql):
     root = os.path.join(data_root, folder)
-    assert_same(query(spark, root), duck(root, reference))
+    assert_same(query(spark, root), duck(root, expected_sql))
