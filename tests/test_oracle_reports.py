@@ -6,7 +6,7 @@ import pytest
 
 from stress_signals import jobs
 from stress_signals.plans import reports_sql
-from stress_signals.sources import responses_sql
+from stress_signals.sources import decoders_sql, responses_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -21,6 +21,7 @@ CASES = [
     ("classify_fetch_errors", jobs.classify_fetch_errors, responses_sql.CLASSIFY_FETCH_ERRORS),
     ("select_response", jobs.select_response, responses_sql.SELECT_RESPONSE),
     ("fetch_health", jobs.fetch_health, responses_sql.FETCH_HEALTH),
+    ("fred_observations", jobs.fred_observations, decoders_sql.FRED_OBSERVATIONS),
 ]
 
 
