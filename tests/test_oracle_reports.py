@@ -22,6 +22,7 @@ CASES = [
     ("select_response", jobs.select_response, responses_sql.SELECT_RESPONSE),
     ("fetch_health", jobs.fetch_health, responses_sql.FETCH_HEALTH),
     ("fred_observations", jobs.fred_observations, decoders_sql.FRED_OBSERVATIONS),
+    ("reference_rates", jobs.reference_rates, decoders_sql.REFERENCE_RATES),
 ]
 
 
