@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,27 +25,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stres
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts, stream checkpoints and written intermediates.
 
-    Jobs write lineage cuts, stream checkpoints and their own state under it.
+    A cluster names it in ``spark.checkpoint.dir``. Only where neither that nor
+    the context has one is a new temporary folder used, as suits a local session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="stress-signals-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for a result several branches read.
+    """Compute ``df`` once and cut its lineage, for a result that several branches read.
 
-    Uses a reliable checkpoint into the session's checkpoint folder when one is
-    set (it survives the loss of executors), otherwise a persisted copy.
+    The copy lies in the shared checkpoint folder, so it outlives lost executors.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
