@@ -24,33 +24,36 @@ def paired_parts(members: DataFrame, group: str, member: str, limit: int) -> Dat
     return other.select(*members.columns, "part", F.least("part", "_other").alias("left"), F.greatest("part", "_other").alias("right"))
 
 
-def by_group(df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each group. Groups must be small; a task streams through its own."""
+def by_whole_groups(df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
+    """Apply ``work`` to tables of many groups at once, each group whole. A task streams through its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, results, rows = None, [], 0
+        held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-            if not len(held):
-                continue
-            ends = _ends(held, keys)
-            for start, end in zip(ends, ends[1:-1], strict=False):
-                if (result := work(held.slice(start, end - start))) is not None:
-                    results.append(result)
-                    rows += len(result)
-                if rows > 10_000:
-                    yield from pa.concat_tables(results).combine_chunks().to_batches()
-                    results, rows = [], 0
-            held = held.slice(ends[-2])
-        if held is not None and len(held) and (result := work(held)) is not None:
-            results.append(result)
-        if results:
-            yield from pa.concat_tables(results).combine_chunks().to_batches()
+            held = table if held is None else pa.concat_tables([held, table])
+            last = _ends(held, keys)[-2] if len(held) else 0
+            if last:
+                if (result := work(held.slice(0, last).combine_chunks())) is not None:
+                    yield from result.combine_chunks().to_batches()
+                held = held.slice(last)
+        if held is not None and len(held) and (result := work(held.combine_chunks())) is not None:
+            yield from result.combine_chunks().to_batches()
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def by_group(df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each group, for groups that are small."""
+
+    def each(table: pa.Table) -> pa.Table | None:
+        ends = _ends(table, keys)
+        results = [r for a, b in zip(ends, ends[1:], strict=False) if (r := work(table.slice(a, b - a))) is not None]
+        return pa.concat_tables(results) if results else None
+
+    return by_whole_groups(df, keys, each, schema)
+
+
 def _ends(table: pa.Table, keys: list[str]) -> list[int]:
     """0, then where each run of equal keys ends."""
     change = np.zeros(len(table) - 1, bool)

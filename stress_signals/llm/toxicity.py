@@ -143,6 +143,15 @@ def fit_toxicity(
     return ToxicityModel(keys, weights, bias)
 
 
+def _batch_scores(texts: pa.Array, model: ToxicityModel, marks: np.ndarray) -> np.ndarray:
+    scores = np.zeros(len(texts))
+    for block in text_blocks(texts):
+        rows, numbers = _present(_lower(block), model.features, marks)
+        margins = np.bincount(rows, model.weights[numbers], block.rows) + model.bias
+        scores[block.first : block.first + block.rows] = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+    return scores
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Columns doc_id, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on) of every document.
 
@@ -153,16 +162,23 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = model.table()
         for batch in batches:
-            for block in text_blocks(batch["text"]):
-                rows, numbers = _present(_lower(block), model.features, marks)
-                margins = np.bincount(rows, model.weights[numbers], block.rows) + model.bias
-                scores = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
-                ids = batch["doc_id"].slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
+            scores = _batch_scores(batch["text"], model, marks)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that score below 0.5, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = model.table()
+        for batch in batches:
+            yield batch.filter(pa.array(_batch_scores(batch["text"], model, marks) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 2500, unlabelled: int = 10_000) -> ToxicityModel:
     """Fit on a bounded sample: toxic rows of ``labels``, and documents drawn whatever their label.
 
