@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stress_signals.llm.groups import by_whole_groups
-from stress_signals.llm.texts import TextBlock, text_blocks
+from stress_signals.llm.texts import TextBlock, mix, text_blocks
 from stress_signals.session import materialize
 
 WINDOW = 100
@@ -66,18 +66,30 @@ def segments(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _all_segments(docs: DataFrame) -> DataFrame:
-    """Columns anchor, segment (hashes), doc_id and ``at``: start, anchor's distance and windows in one number."""
+    """Columns anchor, segment (hashes), doc_id and ``at``: start, anchor's distance and windows in one number.
+
+    Of equal segments in a batch only the first needs a comparison with others.
+    The rest are known repeats: they get a negative ``at`` and go to even buckets,
+    so that a passage that stands in very many texts doesn't fill the bucket of its anchor.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids, parts = batch["doc_id"].to_numpy(), []
             for block in text_blocks(batch["text"]):
                 for starts, windows, anchors, hashes in segments(block):
                     row = block.row_of(starts)
                     at = (starts - block.offsets[row]) << 16 | (anchors - starts) << 8 | windows
                     whole = block.hashes(starts, starts + windows + WINDOW - 1)
-                    columns = [hashes.view(np.int64), whole.view(np.int64), ids[block.first + row], at]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "segment", "doc_id", "at"])
+                    parts.append((hashes.view(np.int64), whole.view(np.int64), ids[block.first + row], at))
+            if not parts:
+                continue
+            anchor, segment, doc, at = (np.concatenate(p) for p in zip(*parts, strict=True))
+            order = np.lexsort([at, doc, segment])
+            known = order[1:][segment[order[1:]] == segment[order[:-1]]]
+            anchor[known] = mix((doc[known] * 31 + at[known]).view(np.uint64)).view(np.int64)
+            at[known] = ~at[known]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, segment, doc, at)], ["anchor", "segment", "doc_id", "at"])
 
     return docs.mapInArrow(find, "anchor bigint, segment bigint, doc_id bigint, at bigint")
 
@@ -89,9 +101,12 @@ def _repeats(parts: DataFrame) -> DataFrame:
         before = None  # anchor and segment of the row before
         waiting = None  # the first segment of the last anchor, until another one follows
         for batch in batches:
-            if not len(batch):
+            columns = [batch[c].to_numpy() for c in ("anchor", "segment", "doc_id", "at")]
+            known = columns[3] < 0
+            yield pa.RecordBatch.from_arrays([pa.array(columns[2][known]), pa.array(~columns[3][known]), pa.array(np.zeros(known.sum(), bool))], ["doc_id", "at", "open"])
+            anchor, segment, ids, at = (c[~known] for c in columns)
+            if not len(anchor):
                 continue
-            anchor, segment, ids, at = (batch[c].to_numpy() for c in ("anchor", "segment", "doc_id", "at"))
             new_anchor, new = np.ones(len(anchor), bool), np.ones(len(anchor), bool)
             new_anchor[1:] = anchor[1:] != anchor[:-1]
             new[1:] = new_anchor[1:] | (segment[1:] != segment[:-1])
@@ -214,12 +229,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     equal results and are no repeats of each other. Rows without a doc_id have no
     place in the order and stay whole. Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text").repartition("doc_id")
-    found = materialize(_repeats(_all_segments(docs.select("doc_id", "text").where("doc_id IS NOT NULL").where(F.octet_length("text") >= WINDOW))))
+    docs = docs.select("doc_id", "text")
+    placed = docs.where("doc_id IS NOT NULL")
+    found = materialize(_repeats(_all_segments(placed.where(F.octet_length("text") >= WINDOW))))
+    # Both joins below read this one exchange of the texts.
+    texts = placed.repartition("doc_id")
     open_ = found.where("open").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("open"))
     contexts = texts.join(open_, F.col("doc_id") == F.col("id")).select("doc_id", "text", "open")
     contexts = contexts.mapInArrow(_contexts, "bucket bigint, doc_id bigint, start bigint, lead int, bytes binary")
     others = by_whole_groups(contexts, ["bucket"], _sorted_suffixes, "doc_id bigint, at bigint")
     runs = found.where("NOT open").select("doc_id", "at").union(others).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("runs"))
     result = texts.join(runs, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "runs")
+    result = result.union(docs.where("doc_id IS NULL").select("*", F.lit(None).cast("array<bigint>").alias("runs")))
     return result.mapInArrow(_kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
