@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stress_signals.operators.observations import OBS_KEY, _revision_order
-from stress_signals.plans.storage import write_partitions, write_run
-from stress_signals.sources.responses import ingest_landed_responses
+from stress_signals.plans.storage import write_partitions, write_run, write_runs
+from stress_signals.sources.responses import judged_responses
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +27,13 @@ def write_alerts(alerts: DataFrame, path: str, as_of: dt.date) -> None:
     write_run(alerts, path, as_of)
 
 
-def write_backfill(alerts: DataFrame, path: str) -> None:
+def write_backfill(alerts: DataFrame, path: str, run_dates: Iterable[dt.date]) -> None:
     """Backfill alerts (with an ``as_of`` column), one partition per run date.
 
-    Rerunning some dates replaces only their partitions.
+    Rerunning some dates replaces only their partitions, also those of dates
+    that have no alerts any more.
     """
-    write_partitions(alerts, path, ["as_of"])
+    write_runs(alerts, path, run_dates)
 
 
 def ingest_responses(responses: DataFrame, accepted_path: str, quarantine_path: str) -> dict:
@@ -40,8 +42,7 @@ def ingest_responses(responses: DataFrame, accepted_path: str, quarantine_path:
     Both tables are partitioned by the fetch date and replace the partitions of
     the dates they contain. Returns the row count per status.
     """
-    judged = ingest_landed_responses(responses).select("response_id", "status", "reason")
-    full = responses.join(judged, "response_id").withColumn("fetch_date", F.to_date("fetched_at")).persist()
+    full = judged_responses(responses).withColumn("fetch_date", F.to_date("fetched_at")).persist()
     try:
         write_partitions(full.where(F.col("status") == "ok").drop("status", "reason"), accepted_path, ["fetch_date"])
         write_partitions(full.where(F.col("status") != "ok"), quarantine_path, ["fetch_date"])

@@ -1,23 +1,22 @@
 """Writers for the job outputs.
 
-Outputs are Parquet tables partitioned by the run date, written with dynamic
-partition overwrite: rerunning a date replaces only that date's partition, so a
-retried or repeated run never duplicates rows.
+Outputs are Parquet tables partitioned by the run date. A rerun replaces exactly
+the partitions of the dates that it names, also where it has no rows any more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace the partitions present in ``df`` and leave the others alone."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -25,5 +24,21 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
 
 
 def write_run(df: DataFrame, path: str, as_of: dt.date) -> None:
-    """Write one run's rows under ``as_of=<date>``, replacing an earlier run of that date."""
-    write_partitions(df.withColumn("as_of", F.lit(as_of)), path, ["as_of"])
+    """Write one run's rows under ``as_of=<date>``, replacing an earlier run of that date.
+
+    A run without rows leaves an empty partition, whose files still tell the schema.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/as_of={as_of.isoformat()}")
+
+
+def write_runs(df: DataFrame, path: str, run_dates: Iterable[dt.date]) -> None:
+    """Write rows of several runs by their ``as_of``, and empty the partitions of runs without any."""
+    df = df.persist()
+    try:
+        filled = {r["as_of"] for r in df.select("as_of").distinct().collect()}
+        if filled:
+            write_partitions(df, path, ["as_of"])
+        for day in sorted(set(run_dates) - filled):
+            write_run(df.drop("as_of").limit(0), path, day)
+    finally:
+        df.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stress_signals") -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE on, no UI)."""
+    """A local session with the settings the jobs assume (UTC, AQE on, no UI), and a new checkpoint folder."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -20,6 +20,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stres
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stress-signals-"))
         .getOrCreate()
     )
 

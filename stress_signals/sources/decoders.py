@@ -3,7 +3,7 @@
 Bodies are parsed once into ``VariantType`` (``try_parse_json``: a truncated or
 non-JSON body becomes NULL instead of failing the job), arrays are exploded
 with their positions, and fields are read with the alias rules of
-``functions.json_fields``. Everything stays in the JVM; no Python UDF runs.
+``functions.json_fields``. Only the search for nested records runs in Python.
 
 Three body shapes are known:
 
@@ -30,7 +30,7 @@ from stress_signals.functions.json_fields import (
     first_present_key,
     is_object,
 )
-from stress_signals.session import materialize
+from stress_signals.sources.nested import search_records
 from stress_signals.sources.responses import dataset_name
 
 FRED = ("fred",)
@@ -61,21 +61,8 @@ REVERSE_SIDE_KEYS = ("RRP_TOTAL", "RRP_TOTAL_ACCEPTED", "REVERSE_REPO_TOTAL")
 BOTH_SIDES_KEY = "ALL"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding at least one task per core.
-
-    A large landed table already scans in many splits and is left alone; a
-    table stored in few row groups (few splits) is redistributed round-robin
-    before bodies are parsed, so parsing is not confined to one or two tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parsed(responses: DataFrame) -> DataFrame:
-    return spread(responses).withColumn("doc", F.try_parse_json(F.col("body")))
+    return responses.withColumn("doc", F.try_parse_json(F.col("body")))
 
 
 def in_window(d: Column, as_of: Optional[dt.date], lookback_days: Optional[int]) -> Column:
@@ -310,81 +297,13 @@ def repo_totals_by_key(
 
 # ---------------------------------------------------------------- nested records
 
-def _children(level: DataFrame) -> DataFrame:
-    """The containers one level below each node, with their path and record flag.
-
-    An element of a non-empty array made only of objects is a record. The flag
-    is computed once per parent array, then carried to its elements.
-    """
-    node = F.col("node")
-    members = F.coalesce(as_map(node), F.create_map().cast("map<string,variant>"))
-    items = F.coalesce(as_array(node), F.array().cast("array<variant>"))
-    all_objects = (F.size(items) > 0) & F.forall(items, lambda y: as_map(y).isNotNull())
-    path = F.col("path")
-    kids = F.concat(
-        F.transform(
-            F.map_entries(members),
-            lambda e: F.struct(
-                F.concat(path, F.lit("."), e.key).alias("path"), e.value.alias("node"), F.lit(False).alias("is_record")
-            ),
-        ),
-        F.transform(
-            items,
-            lambda y, i: F.struct(
-                F.concat(path, F.lit("["), i.cast("string"), F.lit("]")).alias("path"),
-                y.alias("node"),
-                F.col("_records").alias("is_record"),
-            ),
-        ),
-    )
-    below = level.withColumn("_records", all_objects).select(
-        "response_id", (F.col("depth") + 1).alias("depth"), F.inline(kids)
-    )
-    return below.where(as_map(node).isNotNull() | as_array(node).isNotNull()).select(
-        "response_id", "path", "depth", "node", "is_record"
-    )
-
-
-def nested_record_variants(spark: SparkSession, responses: DataFrame, max_depth: int = 100) -> DataFrame:
-    """Record objects at any depth of each parsed body: ``(response_id, path, depth, record)``.
-
-    A non-empty array of objects yields its elements; every object and array is
-    searched further, so nested record arrays yield too. The search goes one
-    level per step over all bodies at once (a distributed breadth-first walk);
-    only containers are carried to the next level, and each level is
-    materialized so the walk costs one pass per level. It stops when a level is
-    empty, or after ``max_depth`` levels.
-    """
-    level = parsed(responses).where(F.col("doc").isNotNull()).select(
-        "response_id",
-        F.lit("$").alias("path"),
-        F.lit(0).alias("depth"),
-        F.col("doc").alias("node"),
-        F.lit(False).alias("is_record"),
-    )
-    found = []
-    for _ in range(max_depth):
-        level = materialize(_children(level))
-        if level.isEmpty():
-            break
-        found.append(level.where(F.col("is_record")))
-    if not found:
-        return level.where(F.lit(False)).select("response_id", "path", "depth", F.col("node").alias("record"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.select("response_id", "path", "depth", F.col("node").alias("record"))
-
-
 def nested_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """Records as compact JSON text (key order inside a record is free)."""
-    return nested_record_variants(spark, responses).select(
-        "response_id", "path", F.col("depth").cast("int").alias("depth"), F.to_json("record").alias("record")
-    )
+    return search_records(responses).select("response_id", "path", "depth", "record")
 
 
 def swap_keys(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    rec = nested_record_variants(spark, responses)
+    rec = search_records(responses).withColumn("record", F.parse_json("record"))
     return rec.select("response_id", "path", first_present_key(F.col("record"), *SWAP_KEY).alias("key"))
 
 
@@ -398,12 +317,12 @@ def liquidity_swaps(
 ) -> DataFrame:
     """Dated swap amounts of records whose key matches the catalog key.
 
-    Records without a key are kept; same-day rows are not summed.
+    Records without a key are kept; same-day rows are not summed. Each body is
+    searched once, however many catalog rows ask for it.
     """
-    joined = with_catalog(responses, catalog, SWAPS, enabled_only)
-    rec = nested_record_variants(spark, joined).join(
-        joined.select("response_id", "entity_id", "series_id", "target_key"), "response_id"
-    )
+    asked = catalog.where(dataset_name().isin(*SWAPS)).select("request_id").distinct()
+    found = search_records(responses.join(asked, "request_id", "left_semi"))
+    rec = with_catalog(found, catalog, SWAPS, enabled_only).withColumn("record", F.parse_json("record"))
     key = first_present_key(F.col("record"), *SWAP_KEY)
     target = F.col("target_key")
     keep = (target == "") | (target == "ALL") | (key == target) | (key == "")
@@ -414,7 +333,7 @@ def liquidity_swaps(
             "entity_id",
             "series_id",
             "path",
-            "depth",
+            "position",
             coerce_date(F.col("record"), *SWAP_DATE).alias("obs_date"),
             coerce_float(F.col("record"), *SWAP_VALUE).alias("value"),
         )
@@ -442,33 +361,30 @@ def decode_chosen(
     value, seq)`` with ``seq`` the document order inside the body; ``errors``
     lists chosen responses whose catalog dataset has no decoder.
     """
-    # The chosen responses feed four decoders; compute them once.
-    chosen = materialize(
-        spread(responses.join(selected.where(F.col("status") == "ok").select("response_id"), "response_id", "left_semi"))
-    )
+    # Bodies are decoded where they are read; only dated values meet the choice of attempts.
+    decided = selected.where(F.col("status") == "ok").select("response_id")
+    chosen = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     cat = catalog.where(F.col("enabled"))
     fred_cat = cat.where(dataset_name().isin(*FRED)).select("request_id", "series_id")
     fred = fred_observations(chosen.join(fred_cat, "request_id"), route_by_dataset=False).where(
         in_window(F.col("obs_date"), as_of, lookback_days)
-    ).select("response_id", "entity_id", "series_id", "obs_date", "value", F.col("pos").cast("string").alias("_seq"))
+    ).select("response_id", "entity_id", "series_id", "obs_date", "value", F.col("pos").cast("bigint").alias("seq"))
     rates = reference_rates(chosen, catalog, as_of, lookback_days, enabled_only=True).select(
-        "response_id", "entity_id", "series_id", "obs_date", "value", F.col("pos").cast("string").alias("_seq")
+        "response_id", "entity_id", "series_id", "obs_date", "value", F.col("pos").cast("bigint").alias("seq")
     )
     repo = repo_totals_by_key(chosen, catalog, as_of, lookback_days, enabled_only=True).select(
-        "response_id", "entity_id", "series_id", "obs_date", F.col("total").alias("value"), F.lit("").alias("_seq")
+        "response_id", "entity_id", "series_id", "obs_date", F.col("total").alias("value"), F.lit(0).cast("bigint").alias("seq")
     )
     swaps = liquidity_swaps(spark, chosen, catalog, as_of, lookback_days, enabled_only=True).select(
-        "response_id", "entity_id", "series_id", "obs_date", "value", F.col("path").alias("_seq")
+        "response_id", "entity_id", "series_id", "obs_date", "value", F.col("position").alias("seq")
     )
     decoded = fred.unionByName(rates).unionByName(repo).unionByName(swaps)
-    meta = chosen.select("response_id", F.to_date("fetched_at").alias("fetch_date"), "fetched_at")
-    # Document order: positions pad to sortable text; swap records sort by path.
-    seq = F.when(F.col("_seq").rlike("^[0-9]+$"), F.lpad(F.col("_seq"), 12, "0")).otherwise(F.col("_seq"))
-    rows = decoded.join(meta, "response_id").withColumn("seq", seq).drop("_seq")
+    meta = responses.select("response_id", F.to_date("fetched_at").alias("fetch_date"), "fetched_at").join(decided, "response_id")
+    rows = decoded.join(meta, "response_id")
     known = [*FRED, *RATES, *REPO, *SWAPS]
     routes = cat.select("request_id", F.col("dataset").alias("catalog_dataset"))
     errors = (
-        chosen.join(routes, "request_id")
+        responses.drop("body").join(decided, "response_id").join(routes, "request_id")
         .where(~dataset_name("catalog_dataset").isin(*known))
         .select(
             "response_id",

@@ -60,8 +60,8 @@ def classify_fetch_errors(responses: DataFrame) -> DataFrame:
     return responses.where(is_failure()).select("response_id", "entity_id", is_transient().alias("transient"))
 
 
-def ingest_landed_responses(responses: DataFrame) -> DataFrame:
-    """Judge each landed response: ``ok``, ``error`` or ``malformed``, with a reason.
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """Add ``status`` to each landed response (``ok``, ``error`` or ``malformed``) and a ``reason``.
 
     Bodies are parsed once; a success whose body is missing, not JSON or not a
     JSON object is quarantined as malformed.
@@ -80,9 +80,12 @@ def ingest_landed_responses(responses: DataFrame) -> DataFrame:
         .when(parsed.isNull(), F.lit("body is not valid JSON"))
         .when(~is_object(parsed), F.lit("body is not a JSON object"))
     )
-    return responses.select(
-        "response_id", "entity_id", "request_id", status.alias("status"), reason.alias("reason")
-    )
+    return responses.withColumns({"status": status, "reason": reason})
+
+
+def ingest_landed_responses(responses: DataFrame) -> DataFrame:
+    """The verdict on each landed response, without the response itself."""
+    return judged_responses(responses).select("response_id", "entity_id", "request_id", "status", "reason")
 
 
 def _attempt_order() -> Column:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,11 +9,6 @@ from stress_signals.session import local_session
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="stress_signals_tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="stress-signals-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 

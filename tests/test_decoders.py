@@ -99,6 +99,50 @@ def test_nested_records_and_swaps(spark):
     assert got == [(D2, 10.0), (D3, 3.0)]
 
 
+def test_records_below_150_levels(spark):
+    body = {"date": "2024-01-02", "value": 7}
+    for _ in range(150):
+        body = {"a": [body]}
+    df = responses_df(spark, [{"request_id": "s", "body": json.dumps(body)}, {"request_id": "s", "body": "{"}, {"request_id": "s", "body": '{"a": [{"b": 1, "b": 2}]}'}])
+    rows = decoders.nested_records(spark, df).collect()
+    assert max(r.depth for r in rows if r.response_id == 1) == 300
+    assert [(r.path, r.record) for r in rows if r.response_id != 1] == [("$.a[0]", '{"b":2}')]
+
+
+def test_swaps_of_one_day_and_two_catalog_rows(spark):
+    body = {"x": [{"date": "2024-01-02", "value": i} for i in range(12)]}
+    df = responses_df(spark, [{"request_id": "s", "dataset": "cbls", "body": json.dumps(body)}])
+    cat = catalog(spark, [("one", "s", "cbls", "ALL", True), ("two", "s", "cbls", "", True)])
+    assert decoders.liquidity_swaps(spark, df, cat, AS_OF, 365).groupBy("series_id").count().orderBy("series_id").collect() == [("one", 12), ("two", 12)]
+    series, _ = decoders.load_series(spark, df, cat, resp.select_response(df), AS_OF, 365)
+    assert sorted((r.series_id, r.value) for r in series.collect()) == [("one", 11.0), ("two", 11.0)]
+
+
+def test_load_series_of_all_families(spark):
+    """Invented bodies: a retry, a fallback, a repeated date and an unknown dataset."""
+    fred = {"observations": [{"date": "2024-01-02", "value": "3.5"}, {"date": "2024-01-02", "value": "3.6"}, {"date": "2024-01-03", "value": "."}]}
+    rates = {"refRates": [{"effectiveDate": "2024-01-02", "type": "SOFR", "percentRate": 5.4}]}
+    swaps = {"x": [{"date": "2024-01-03", "value": 9}]}
+    df = responses_df(
+        spark,
+        [
+            {"request_id": "f", "dataset": "fred", "http_status": 503, "error_kind": "http", "body": json.dumps(rates)},
+            {"request_id": "f", "dataset": "fred", "attempt": 2, "body": json.dumps(fred)},
+            {"request_id": "r", "dataset": "rates", "http_status": 404, "error_kind": "http"},
+            {"request_id": "r", "dataset": "rates", "source_rank": 2, "body": json.dumps(rates)},
+            {"request_id": "o", "dataset": "rp", "body": json.dumps(REPO)},
+            {"request_id": "s", "dataset": "cbls", "body": json.dumps(swaps)},
+            {"request_id": "u", "dataset": "what", "body": "{}"},
+        ],
+    )
+    cat = catalog(spark, [("hy", "f", "FRED ", "HY", True), ("sofr", "r", "rates", "SOFR", True), ("rrp", "o", "rp", "RRP_TOTAL", True), ("sw", "s", "cbls", "ALL", True), ("no", "u", "what", "", True)])
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    series, errors = decoders.load_series(spark, df, cat, resp.select_response(df), AS_OF, 365)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(None) == jobs_before
+    assert sorted((r.series_id, r.obs_date, r.value) for r in series.collect()) == [("hy", D2, 3.6), ("rrp", D2, 1200.0), ("sofr", D2, 5.4), ("sw", D3, 9.0)]
+    assert [r.response_id for r in errors.collect()] == [7]
+
+
 def attempts(spark, dataset, statuses):
     rows = []
     for i, st in enumerate(statuses):

@@ -10,7 +10,7 @@ from stress_signals.plans import daily, history, outputs
 from stress_signals.operators.observations import current_observations
 from stress_signals.sources import tables
 from tests.compare import assert_same
-from tests.helpers import LANDED, obs_df
+from tests.helpers import LANDED, obs_df, responses_df
 
 
 def test_daily_job_rerun_replaces_outputs(spark, sf0001):
@@ -37,13 +37,33 @@ def test_backfill_partition_replaced_alone(spark, sf0001):
     obs = tables.observations(spark, sf0001)
     out = tempfile.mkdtemp(prefix="backfill-out-")
     d1, d2 = dt.date(2026, 6, 5), dt.date(2026, 12, 25)
-    outputs.write_backfill(history.monitor_backfill(obs, [d1, d2]), out)
+    outputs.write_backfill(history.monitor_backfill(obs, [d1, d2]), out, [d1, d2])
     before = spark.read.parquet(out).groupBy("as_of").count().collect()
-    outputs.write_backfill(history.monitor_backfill(obs, [d2]), out)
+    outputs.write_backfill(history.monitor_backfill(obs, [d2]), out, [d2])
     after = spark.read.parquet(out).groupBy("as_of").count().collect()
     assert sorted(before) == sorted(after)
 
 
+def test_runs_without_alerts_replace_earlier_ones(spark):
+    out = tempfile.mkdtemp(prefix="runs-out-")
+    d1, d2 = dt.date(2026, 12, 30), dt.date(2026, 12, 31)
+    rows = spark.createDataFrame([(d1, 1), (d2, 2)], "as_of date, entity_id long")
+    outputs.write_alerts(rows.drop("as_of").limit(0), out, d1)
+    assert spark.read.parquet(out).count() == 0
+    outputs.write_backfill(rows, out, [d1, d2])
+    assert spark.read.parquet(out).count() == 2
+    outputs.write_backfill(rows.where(F.col("as_of") == d2), out, [d1, d2])
+    assert [r.entity_id for r in spark.read.parquet(out).collect()] == [2]
+    outputs.write_alerts(rows.drop("as_of").limit(0), out, d2)
+    assert spark.read.parquet(out).count() == 0
+
+
+def test_repeated_response_ids_are_judged_alone(spark):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    df = responses_df(spark, [{"response_id": 1, "body": "{}"}, {"response_id": 1, "body": "{}"}])
+    assert outputs.ingest_responses(df, os.path.join(out, "ok"), os.path.join(out, "q")) == {"ok": 2}
+
+
 def test_upsert_is_idempotent_and_keeps_withdrawals(spark):
     root = tempfile.mkdtemp(prefix="obs-table-")
     d = dt.date(2026, 12, 1)
