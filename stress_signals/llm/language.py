@@ -19,6 +19,13 @@ from stress_signals.llm.samples import labelled_texts
 UNDETERMINED = "und"
 #: Words whose phrases one task remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Signs and digits tell nothing about a language; they part words like spaces.
+_NO_LETTERS = {code: " " for code in range(128) if not chr(code).isalpha()}
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, without ASCII signs and digits."""
+    return text.lower().translate(_NO_LETTERS).split()
 
 
 class SuffixAutomaton:
@@ -68,8 +75,8 @@ def fit_languages(sample: pa.Table, chars: int = 60_000) -> dict[str, SuffixAuto
     """An automaton of up to ``chars`` characters of lower-case text for each ``label`` of the sample."""
     texts: dict[str, list[str]] = {}
     for label, text in zip(sample["label"].to_pylist(), sample["text"].to_pylist(), strict=True):
-        texts.setdefault(label, []).append(text.lower())
-    return {label: SuffixAutomaton(" ".join(" ".join(own).split())[:chars]) for label, own in sorted(texts.items())}
+        texts.setdefault(label, []).extend(words_of(text))
+    return {label: SuffixAutomaton(" ".join(own)[:chars]) for label, own in sorted(texts.items())}
 
 
 def predict_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) -> DataFrame:
@@ -94,7 +101,7 @@ def predict_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) ->
                     found.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                words = text.lower().split()
+                words = words_of(text)
                 new = set(words) - known.keys()
                 if len(known) > REMEMBERED:
                     known, new = {}, set(words)

@@ -128,8 +128,9 @@ def _rules(block: TextBlock) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(block.data == 10)
     begins = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     begins = begins[begins < len(block.data)]
+    begins = begins[block.data[begins] != 10]
     limits = np.unique(np.concatenate([breaks, block.offsets[1:]]))
-    stops = limits[np.searchsorted(limits, begins)]
+    stops = limits[np.searchsorted(limits, begins, "right")]
     full = np.searchsorted(starts, stops) > np.searchsorted(starts, begins)
     begins, stops = begins[full], stops[full]
     line_row = block.row_of(begins)

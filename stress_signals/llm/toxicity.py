@@ -89,6 +89,17 @@ def _text_counts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return merged(parts) if parts else (hashes, counts)
 
 
+def _presence(texts: pa.ChunkedArray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Rows and feature numbers of all texts, and how many texts there are."""
+    marks = ToxicityModel(features, np.zeros(len(features)), 0.0).table()
+    rows, numbers = [], []
+    for block in text_blocks(texts):
+        r, n = _present(_lower(block), features, marks)
+        rows.append(r + block.first)
+        numbers.append(n)
+    return np.concatenate(rows), np.concatenate(numbers), len(texts)
+
+
 def fit_toxicity(
     positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray, prior: float, min_texts: int = 12, lift: float = 3.5, steps: int = 400
 ) -> ToxicityModel:
@@ -102,24 +113,14 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), base)
     keys, counts = _text_counts(positives)
     keys, counts = keys[counts >= min_texts], counts[counts >= min_texts]
-    if len(keys):
-        other, times = _text_counts(unlabelled)
-        place = np.minimum(np.searchsorted(other, keys), len(other) - 1)
-        times = np.where(other[place] == keys, times[place], 0)
-        keys = keys[counts / len(positives) >= lift * times / len(unlabelled)]
     if not len(keys):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), base)
-    marks = ToxicityModel(keys, np.zeros(len(keys)), 0.0).table()
-
-    def presence(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, int]:
-        rows, numbers = [], []
-        for block in text_blocks(texts):
-            r, n = _present(_lower(block), keys, marks)
-            rows.append(r + block.first)
-            numbers.append(n)
-        return np.concatenate(rows), np.concatenate(numbers), len(texts)
-
-    toxic, mixed = presence(positives), presence(unlabelled)
+    _, numbers, _ = _presence(unlabelled, keys)
+    times = np.bincount(numbers, minlength=len(keys))
+    keys = keys[counts / len(positives) >= lift * times / len(unlabelled)]
+    if not len(keys):
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), base)
+    toxic, mixed = _presence(positives, keys), _presence(unlabelled, keys)
     weights, bias = np.zeros(len(keys)), base
     speed, scale = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
 
@@ -188,7 +189,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 2500, un
     known = labels.where("toxic IS NOT NULL")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = labelled_texts(docs, known.where("toxic = 1"), "toxic", positives)
-    mixed = labelled_texts(docs, docs.select("doc_id", F.lit(0).alias("any")), "any", unlabelled)
+    drawn = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled)
+    mixed = labelled_texts(docs, drawn.withColumn("any", F.lit(0)), "any", unlabelled)
     return fit_toxicity(_distinct(toxic), _distinct(mixed), prior)
 
 
