@@ -8,6 +8,7 @@ name a place in its labelled text, the nearer the text is to that language.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +20,13 @@ from stress_signals.llm.samples import labelled_texts
 UNDETERMINED = "und"
 #: Words whose phrases one task remembers before it starts afresh.
 REMEMBERED = 300_000
-#: Signs and digits tell nothing about a language; they part words like spaces.
-_NO_LETTERS = {code: " " for code in range(128) if not chr(code).isalpha()}
+#: Signs and digits tell nothing about a language.
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str) -> list[str]:
-    """The words of a text in lower case, without ASCII signs and digits."""
-    return text.lower().translate(_NO_LETTERS).split()
+    """The runs of letters of a text, in lower case."""
+    return _LETTERS.findall(text.lower())
 
 
 class SuffixAutomaton:
