@@ -103,7 +103,7 @@ def predict_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) ->
                     scores.append(0.0)
                     continue
                 words = words_of(text)
-                new = set(words) - known.keys()
+                new = {word for word in set(words) if word not in known}
                 if len(known) > REMEMBERED:
                     known, new = {}, set(words)
                 while len(known) + len(new) > len(phrases):
