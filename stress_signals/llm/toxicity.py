@@ -22,6 +22,7 @@ from stress_signals.llm.texts import TextBlock, text_blocks
 
 GRAMS = (5, 6)
 _TABLE_BITS = 20
+_SLOT_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -68,25 +69,48 @@ def _present(block: TextBlock, features: np.ndarray, marks: np.ndarray) -> tuple
     return pairs // len(features), pairs % len(features)
 
 
-def _text_counts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Every feature hash of the texts, and in how many of them it occurs."""
-    hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged(parts):
-        keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
+def _text_counts(texts: pa.ChunkedArray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The feature hashes that occur in ``least`` texts or more, and in how many of them.
 
+    Most hashes are rare. A first pass counts texts by hash slot, which is never
+    below the count of any hash in it; the second keeps only hashes of full slots.
+    """
+    slots = np.zeros(1 << _SLOT_BITS, np.int32)
+    for found in _each_text(texts):
+        slots[found >> np.uint64(64 - _SLOT_BITS)] += 1
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    waiting: list[np.ndarray] = []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        new, times = np.unique(np.concatenate([keys[:0], *waiting]), return_counts=True)
+        both, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+        return both, np.bincount(place, np.concatenate([counts, times]), len(both)).astype(np.int64)
+
+    for found in _each_text(texts):
+        waiting.append(np.unique(found[slots[found >> np.uint64(64 - _SLOT_BITS)] >= least]))
+        if sum(map(len, waiting)) > 1 << 21:
+            keys, counts = merged()
+            waiting = []
+    keys, counts = merged()
+    return keys[counts >= least], counts[counts >= least]
+
+
+def _each_text(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The feature hashes of one text after the other."""
     for block in text_blocks(texts):
         block = _lower(block)
-        found = []
         for row in range(block.rows):
             own = TextBlock(0, block.data[block.offsets[row] : block.offsets[row + 1]], block.offsets[row : row + 2] - block.offsets[row])
-            found.append(np.unique(np.concatenate([h for h, _ in _occurrences(own)])))
-        parts.append(np.unique(np.concatenate(found), return_counts=True))
-        if len(parts) > 20:
-            parts = [merged(parts)]
-    return merged(parts) if parts else (hashes, counts)
+            yield np.concatenate([h for h, _ in _occurrences(own)])
+
+
+def _text_shares(texts: pa.ChunkedArray, features: np.ndarray) -> np.ndarray:
+    """The share of texts that hold each feature."""
+    marks = ToxicityModel(features, np.zeros(len(features)), 0.0).table()
+    times = np.zeros(len(features), np.int64)
+    for block in text_blocks(texts):
+        times += np.bincount(_present(_lower(block), features, marks)[1], minlength=len(features))
+    return times / len(texts)
 
 
 def _presence(texts: pa.ChunkedArray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -111,13 +135,10 @@ def fit_toxicity(
     base = float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
     if not len(positives) or not len(unlabelled):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), base)
-    keys, counts = _text_counts(positives)
-    keys, counts = keys[counts >= min_texts], counts[counts >= min_texts]
+    keys, counts = _text_counts(positives, min_texts)
     if not len(keys):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), base)
-    _, numbers, _ = _presence(unlabelled, keys)
-    times = np.bincount(numbers, minlength=len(keys))
-    keys = keys[counts / len(positives) >= lift * times / len(unlabelled)]
+    keys = keys[counts / len(positives) >= lift * _text_shares(unlabelled, keys)]
     if not len(keys):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), base)
     toxic, mixed = _presence(positives, keys), _presence(unlabelled, keys)

@@ -167,3 +167,11 @@ def test_automaton_parses_into_longest_matches():
                 end += 1
             count, start = count + 1, end
         assert automaton.phrases(word) == count + (word[-1] == "x" and 0)
+
+
+def test_features_are_counted_by_texts_that_hold_them():
+    texts = pa.chunked_array([["red fish", "red red bird", None, "", "blue fish"] * 3])
+    keys, counts = toxicity._text_counts(texts, 6)
+    held = Counter(h for found in toxicity._each_text(texts) for h in set(found.tolist()))
+    assert dict(zip(keys.tolist(), counts.tolist(), strict=True)) == {h: n for h, n in held.items() if n >= 6}
+    assert len(keys)
