@@ -144,7 +144,7 @@ def test_held_out_accuracy(spark, labelled):
     assert (scores.predicted == scores.toxic).mean() > 0.97
     names = language.identify_languages(held, docs.where(learn)).join(docs.select("doc_id", "lang"), "doc_id").toPandas()
     assert (names.lang_pred == names.lang).mean() > 0.97
-    kept = quality.classify_quality(held, labels.where(learn)).join(labels, "doc_id").where("NOT base_failed").toPandas()
+    kept = quality.classify_quality(docs, labels.where(learn)).join(labels.where(~learn), "doc_id").where("NOT base_failed").toPandas()
     assert (kept.kept == (kept.quality == 1)).mean() > 0.95
 
 
