@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts of each label from which a sample is drawn.
+PARTS = 64
+
 
 def id_fold(folds: int, key: str = "doc_id") -> Column:
     """A stable fold number from 0 to ``folds - 1``, drawn from the id's text."""
@@ -19,11 +22,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, ma
     drawn by a hash of their id, so that reruns agree. Texts longer than
     ``max_chars`` are left out of the sample, which bounds its size.
     """
-    draw = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # One label may hold most rows, so its parts are cut first, each by itself.
+    parts = Window.partitionBy("label", F.pmod(F.hash("doc_id"), F.lit(PARTS))).orderBy(*order)
     chosen = (
         labels.select("doc_id", F.col(label).alias("label"))
         .where("label IS NOT NULL AND doc_id IS NOT NULL")
-        .withColumn("drawn", F.row_number().over(draw))
+        .withColumn("drawn", F.row_number().over(parts))
+        .where(F.col("drawn") <= rows)
+        .withColumn("drawn", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
         .where(F.col("drawn") <= rows)
         .select("doc_id", "label")
     )
