@@ -10,66 +10,93 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stress_signals.llm.samples import labelled_texts
+from stress_signals.llm.texts import per_row, text_blocks
 
 UNDETERMINED = "und"
 #: Words whose phrases one task remembers before it starts afresh.
 REMEMBERED = 300_000
 #: Signs and digits tell nothing about a language.
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]{1,64}")
+#: Bytes of text whose new words are parsed together.
+PORTION = 1 << 21
 
 
 def words_of(text: str) -> list[str]:
-    """The runs of letters of a text, in lower case."""
+    """The runs of letters of a text, in lower case; runs of over 64 letters come in pieces."""
     return _LETTERS.findall(text.lower())
 
 
 class SuffixAutomaton:
-    """All substrings of a text: following its characters from state 0 succeeds for exactly these."""
+    """All substrings of a text: following its characters from state 0 succeeds for exactly these.
+
+    Its steps lie in sorted arrays, so that many words are followed at once.
+    """
 
     def __init__(self, text: str):
         self.bits = float(np.log2(len(text) + 2))
-        self.next: list[dict[str, int]] = [{}]
+        steps: list[dict[str, int]] = [{}]
         link, length, last = [-1], [0], 0
         for char in text:
-            state = len(self.next)
-            self.next.append({})
+            state = len(steps)
+            steps.append({})
             length.append(length[last] + 1)
             link.append(0)
             at = last
-            while at >= 0 and char not in self.next[at]:
-                self.next[at][char] = state
+            while at >= 0 and char not in steps[at]:
+                steps[at][char] = state
                 at = link[at]
             if at >= 0:
-                reached = self.next[at][char]
+                reached = steps[at][char]
                 if length[at] + 1 < length[reached]:
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[reached]))
+                    copy = len(steps)
+                    steps.append(dict(steps[reached]))
                     length.append(length[at] + 1)
                     link.append(link[reached])
-                    while at >= 0 and self.next[at].get(char) == reached:
-                        self.next[at][char] = copy
+                    while at >= 0 and steps[at].get(char) == reached:
+                        steps[at][char] = copy
                         at = link[at]
                     link[reached] = copy
                     reached = copy
                 link[state] = reached
             last = state
-
-    def phrases(self, text: str) -> int:
-        """Number of longest matches that parse ``text``; an unknown character is a phrase of its own."""
-        count, state, start = 0, 0, self.next[0]
-        for char in text:
-            found = self.next[state].get(char)
-            if found is None:
-                count += 1
-                found = start.get(char, 0)
-            state = found
-        return count + 1
+        keys = np.array([(state << 21) + ord(char) for state, own in enumerate(steps) for char in own], np.int64)
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._reached = np.array([reached for own in steps for reached in own.values()], np.int64)[order]
+
+    def _follow(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The states reached from ``states``, -1 where a character leads nowhere."""
+        if not len(self._keys):
+            return np.full(len(states), -1)
+        wanted = (states << 21) + chars
+        place = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return np.where(self._keys[place] == wanted, self._reached[place], -1)
+
+    def phrases(self, words: list[str]) -> np.ndarray:
+        """Number of longest matches that parse each word; an unknown character is a phrase of its own."""
+        words_chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-length, kind="stable")
+        begins, longest_first = (np.cumsum(length) - length)[order], -length[order]
+        states, counts = np.zeros(len(words), np.int64), np.ones(len(words), np.int64)
+        for step in range(int(length.max(initial=0))):
+            open_ = int(np.searchsorted(longest_first, -step))
+            chars = words_chars[begins[:open_] + step]
+            found = self._follow(states[:open_], chars)
+            lost = np.flatnonzero(found < 0)
+            counts[lost] += 1
+            found[lost] = np.maximum(self._follow(np.zeros(len(lost), np.int64), chars[lost]), 0)
+            states[:open_] = found
+        result = np.empty_like(counts)
+        result[order] = counts
+        return result
 
 
 def fit_languages(sample: pa.Table, chars: int = 60_000) -> dict[str, SuffixAutomaton]:
@@ -93,29 +120,29 @@ def predict_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) ->
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        phrases = np.zeros((1 << 10, len(names)))
+        phrases = np.zeros((0, len(names)))
         for batch in batches:
-            found, scores = [], []
-            for text in batch["text"]:
-                text = text.as_py()
-                if not names or not text or not any(map(str.isalpha, text)):
-                    found.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                words = words_of(text)
-                new = {word for word in set(words) if word not in known}
+            for block in text_blocks(batch["text"], PORTION):
+                own = batch.slice(block.first, block.rows)
+                texts = [text or "" for text in own["text"].to_pylist()]
+                lettered = np.array([bool(names) and any(map(str.isalpha, text)) for text in texts])
+                words = [words_of(text) if has else [] for text, has in zip(texts, lettered, strict=True)]
                 if len(known) > REMEMBERED:
-                    known, new = {}, set(words)
-                while len(known) + len(new) > len(phrases):
-                    phrases = np.concatenate([phrases, np.zeros_like(phrases)])
-                for word in new:
-                    phrases[len(known)] = [p.phrases(" " + word) for p in parsers.value]
-                    known[word] = len(known)
-                needed = phrases[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(0) * bits
-                best = int(needed.argmin())
-                found.append(names[best])
-                scores.append(float(1 - needed[best] / np.delete(needed, best).min()) if len(names) > 1 else 1.0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+                    known, phrases = {}, phrases[:0]
+                new = [word for word in set().union(*words) if word not in known]
+                if new:
+                    known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                    spaced = [" " + word for word in new]
+                    phrases = np.concatenate([phrases, np.stack([p.phrases(spaced) for p in parsers.value], 1)])
+                offsets = np.cumsum([0, *map(len, words)])
+                numbers = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64, offsets[-1])
+                found, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+                if lettered.any():
+                    needed = np.stack([per_row(phrases[numbers, i], offsets) * bits[i] for i in range(len(names))], 1)[lettered]
+                    found[lettered] = np.array(names, object)[needed.argmin(1)]
+                    least = np.sort(needed, 1)
+                    scores[lettered] = 1 - least[:, 0] / least[:, 1] if len(names) > 1 else 1.0
+                yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array(found, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 

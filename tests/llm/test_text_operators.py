@@ -166,7 +166,7 @@ def test_automaton_parses_into_longest_matches():
             while end < len(word) and word[start : end + 1] in parts:
                 end += 1
             count, start = count + 1, end
-        assert automaton.phrases(word) == count + (word[-1] == "x" and 0)
+        assert automaton.phrases(["", word, "a"]).tolist() == [1, count, 1]
 
 
 def test_features_are_counted_by_texts_that_hold_them():
