@@ -69,22 +69,22 @@ RULE_METRICS = tuple(dict.fromkeys([r.metric for r in RULES] + [HY_MINUS_BBB]))
 
 
 def _message(rule: Rule, x: Column, t: Column, gap: Column) -> Column:
-    """Alert text in the monitor's wording."""
+    """Alert text: the value tested and the rule's base level."""
 
     def f2(c: Column) -> Column:
         return fixed(c, 2)
 
     texts = {
-        1: lambda: ["HY OAS is ", f2(x), "% (threshold ", f2(t), "%)."],
-        2: lambda: ["HY OAS z-score is ", f2(x), " (threshold ", f2(t), ")."],
-        3: lambda: ["BBB OAS is ", f2(x), "% (threshold ", f2(t), "%)."],
-        4: lambda: ["BBB OAS z-score is ", f2(x), " (threshold ", f2(t), ")."],
-        5: lambda: ["HY-BBB spread is ", f2(gap), "% and z-score is ", f2(x), " (threshold ", f2(t), ")."],
-        6: lambda: ["SOFR-EFFR spread is ", fixed(x, 1), " bps (threshold ", fixed(t, 1), " bps)."],
-        7: lambda: ["SOFR-EFFR z-score is ", f2(x), " (threshold ", f2(t), ")."],
-        8: lambda: ["RRP total z-score is ", f2(x), " (threshold ", f2(t), ")."],
-        9: lambda: ["Repo total z-score is ", f2(x), " (threshold ", f2(t), ")."],
-        10: lambda: ["System stress regime = ", classify_regime(x), " (prob=", f2(x), ")."],
+        1: lambda: ["HY OAS at ", f2(x), "%, base level ", f2(t), "%"],
+        2: lambda: ["HY OAS z-score at ", f2(x), ", base level ", f2(t)],
+        3: lambda: ["BBB OAS at ", f2(x), "%, base level ", f2(t), "%"],
+        4: lambda: ["BBB OAS z-score at ", f2(x), ", base level ", f2(t)],
+        5: lambda: ["HY-BBB spread at ", f2(gap), "%, z-score ", f2(x), ", base level ", f2(t)],
+        6: lambda: ["SOFR-EFFR spread at ", fixed(x, 1), " bps, base level ", fixed(t, 1), " bps"],
+        7: lambda: ["SOFR-EFFR z-score at ", f2(x), ", base level ", f2(t)],
+        8: lambda: ["RRP total z-score at ", f2(x), ", base level ", f2(t)],
+        9: lambda: ["Repo total z-score at ", f2(x), ", base level ", f2(t)],
+        10: lambda: ["Regime ", classify_regime(x), " at stress probability ", f2(x)],
     }[rule.order]()
     return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in texts])
 

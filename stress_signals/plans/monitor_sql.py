@@ -198,39 +198,39 @@ def alert_ctes(include_repo: bool = False) -> str:
     rules = [
         _rule(1, "credit", "High Yield OAS", "hy_oas", "x >= 6.0::DOUBLE",
               "CASE WHEN x >= 7.5::DOUBLE THEN 'high' ELSE 'medium' END",
-              "printf('HY OAS is %.2f%% (threshold %.2f%%).', x, 6.0::DOUBLE)", 6.0),
+              "printf('HY OAS at %.2f%%, base level %.2f%%', x, 6.0::DOUBLE)", 6.0),
         _rule(2, "credit", "High Yield OAS z-score", "hy_oas_z", "x >= 2.5::DOUBLE OR (c3 >= 3 AND m3 >= 1.75::DOUBLE)",
               "CASE WHEN x >= 2.5::DOUBLE THEN 'high' ELSE 'medium' END",
-              "printf('HY OAS z-score is %.2f (threshold %.2f).', x, 1.75::DOUBLE)", 1.75),
+              "printf('HY OAS z-score at %.2f, base level %.2f', x, 1.75::DOUBLE)", 1.75),
         _rule(3, "credit", "BBB OAS", "bbb_oas", "x >= 2.5::DOUBLE", "'medium'",
-              "printf('BBB OAS is %.2f%% (threshold %.2f%%).', x, 2.5::DOUBLE)", 2.5),
+              "printf('BBB OAS at %.2f%%, base level %.2f%%', x, 2.5::DOUBLE)", 2.5),
         _rule(4, "credit", "BBB OAS z-score", "bbb_oas_z", "x >= 2.5::DOUBLE OR (c3 >= 3 AND m3 >= 1.75::DOUBLE)",
-              "'medium'", "printf('BBB OAS z-score is %.2f (threshold %.2f).', x, 1.75::DOUBLE)", 1.75),
+              "'medium'", "printf('BBB OAS z-score at %.2f, base level %.2f', x, 1.75::DOUBLE)", 1.75),
         _rule(5, "credit", "HY vs BBB dispersion", "hy_minus_bbb_z",
               "x >= 2.25::DOUBLE OR (c3 >= 3 AND m3 >= 1.75::DOUBLE)",
               "CASE WHEN x >= 2.75::DOUBLE THEN 'high' ELSE 'medium' END",
-              "printf('HY-BBB spread is %.2f%% and z-score is %.2f (threshold %.2f).', gap, x, 1.75::DOUBLE)", 1.75,
+              "printf('HY-BBB spread at %.2f%%, z-score %.2f, base level %.2f', gap, x, 1.75::DOUBLE)", 1.75,
               join_gap=True),
         _rule(6, "liquidity", "SOFR-EFFR spread", "sofr_effr_spread_bps", "x >= 10.0::DOUBLE",
               "CASE WHEN x >= 20.0::DOUBLE THEN 'high' ELSE 'medium' END",
-              "printf('SOFR-EFFR spread is %.1f bps (threshold %.1f bps).', x, 10.0::DOUBLE)", 10.0),
+              "printf('SOFR-EFFR spread at %.1f bps, base level %.1f bps', x, 10.0::DOUBLE)", 10.0),
         _rule(7, "liquidity", "SOFR-EFFR z-score", "sofr_effr_spread_bps_z",
               "x >= 2.5::DOUBLE OR (c2 >= 2 AND m2 >= 2.0::DOUBLE)",
               "CASE WHEN x >= 3.0::DOUBLE THEN 'high' ELSE 'medium' END",
-              "printf('SOFR-EFFR z-score is %.2f (threshold %.2f).', x, 2.0::DOUBLE)", 2.0),
+              "printf('SOFR-EFFR z-score at %.2f, base level %.2f', x, 2.0::DOUBLE)", 2.0),
         _rule(8, "liquidity", "RRP total z-score", "rrp_total_z", "x >= 2.75::DOUBLE OR (c3 >= 3 AND m3 >= 2.25::DOUBLE)",
-              "'medium'", "printf('RRP total z-score is %.2f (threshold %.2f).', x, 2.25::DOUBLE)", 2.25),
+              "'medium'", "printf('RRP total z-score at %.2f, base level %.2f', x, 2.25::DOUBLE)", 2.25),
     ]
     if include_repo:
         rules.append(
             _rule(9, "liquidity", "Repo total z-score", "repo_total_z",
                   "x >= 2.75::DOUBLE OR (c3 >= 3 AND m3 >= 2.25::DOUBLE)",
-                  "'medium'", "printf('Repo total z-score is %.2f (threshold %.2f).', x, 2.25::DOUBLE)", 2.25)
+                  "'medium'", "printf('Repo total z-score at %.2f, base level %.2f', x, 2.25::DOUBLE)", 2.25)
         )
     rules.append(
         _rule(10, "system", "Market Stress Regime", "stress_prob", "x >= 0.6::DOUBLE",
               "CASE WHEN x >= 0.85::DOUBLE THEN 'high' ELSE 'medium' END",
-              f"printf('System stress regime = %s (prob=%.2f).', {_regime('x')}, x)", 0.6)
+              f"printf('Regime %s at stress probability %.2f', {_regime('x')}, x)", 0.6)
     )
     union = "\n  UNION ALL\n".join(rules)
     return f""",

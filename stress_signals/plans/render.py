@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 WIDTH, HEIGHT = 640, 200
 # Line colours: signal, stress level, crisis level.
-COLOURS = ("#1f4e79", "#d97706", "#b91c1c")
+COLOURS = ("#264653", "#e9c46a", "#9b2226")
 TITLES = {
     1: "HY OAS (%)",
     2: "BBB OAS (%)",
@@ -41,7 +41,8 @@ def _polyline(points: Column, field: str, lo: Column, hi: Column, colour: str) -
         y = F.lit(float(HEIGHT)) - (p[field] - lo) / span * F.lit(float(HEIGHT - 10)) - F.lit(5.0)
         return F.concat(F.round(i * step, 1).cast("string"), F.lit(","), F.round(y, 1).cast("string"))
 
-    coords = F.array_join(F.transform(F.filter(points, lambda p: p[field].isNotNull()), xy), " ")
+    # Missing points give null, which the join leaves out; the others keep their place.
+    coords = F.array_join(F.transform(points, xy), " ")
     return F.concat(
         F.lit('<polyline fill="none" stroke-width="1.5" stroke="'), F.lit(colour), F.lit('" points="'), coords, F.lit('"/>')
     )
@@ -96,7 +97,7 @@ def render_mail(digest: DataFrame, snapshot: DataFrame, charts: DataFrame) -> Da
     alerts_html = F.when(
         F.size("lines") > 0,
         F.concat(F.lit("<ul>"), F.array_join(F.transform("lines", lambda x: F.concat(F.lit("<li>"), _escape(x), F.lit("</li>"))), ""), F.lit("</ul>")),
-    ).otherwise(F.lit("<p>No active alerts. This email is a status snapshot.</p>"))
+    ).otherwise(F.lit("<p>No rule fired on this run date.</p>"))
     html = F.concat(
         F.lit("<html><body><h2>"),
         _escape(F.col("subject")),

@@ -338,7 +338,7 @@ def alert_digest(
         F.array_join(F.col("snapshot_lines"), "\n"),
         F.lit("Alerts:"),
         F.when(F.size("lines") > 0, F.array_join(F.col("lines"), "\n")).otherwise(
-            F.lit("No active alerts. This report is a status snapshot.")
+            F.lit("No rule fired on this run date.")
         ),
     )
     return out.select(
