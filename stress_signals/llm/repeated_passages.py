@@ -11,6 +11,10 @@ anchor have to have their suffixes sorted.
 That sort compares 32 bytes at each end of a window. Between them, ties are
 resolved by ranks that were computed before for a cover sample, one position in
 32. Since segments are aligned by their anchors, one residue covers all shifts.
+
+Where very many different segments share an anchor, as around a passage that
+stands in a large part of all texts, no task could hold them. Their windows are
+grouped by hashes instead, and all but the first of each group are repeats.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ ANCHOR = 32
 #: Bytes that a window has on both sides of its anchor together; one side holds half of them.
 AROUND = WINDOW - ANCHOR
 HALF = AROUND // 2
+#: Segments of one anchor that are sorted together at most; the sort takes some KB for each.
+CROWD = 1 << 14
 #: Windows of a text that are looked at together; their numbers fit below the hash.
 STRETCH = 1 << 23
 _NUMBER = np.uint64((1 << 24) - 1)
@@ -98,12 +104,13 @@ def _repeats(parts: DataFrame) -> DataFrame:
     """Of the segments of each anchor, the repeated ones (``open`` false) and first ones of several (``open`` true)."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "doc_id", "at", "open"]
         before = None  # anchor and segment of the row before
         waiting = None  # the first segment of the last anchor, until another one follows
         for batch in batches:
             columns = [batch[c].to_numpy() for c in ("anchor", "segment", "doc_id", "at")]
             known = columns[3] < 0
-            yield pa.RecordBatch.from_arrays([pa.array(columns[2][known]), pa.array(~columns[3][known]), pa.array(np.zeros(known.sum(), bool))], ["doc_id", "at", "open"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (columns[0][known], columns[2][known], ~columns[3][known], np.zeros(known.sum(), bool))], names)
             anchor, segment, ids, at = (c[~known] for c in columns)
             if not len(anchor):
                 continue
@@ -117,16 +124,16 @@ def _repeats(parts: DataFrame) -> DataFrame:
             first = np.flatnonzero(new)
             shared = ~new_anchor[first]
             shared[:-1] |= ~new_anchor[first][1:]
-            out_ids, out_at = [ids[~new], ids[first[shared]]], [at[~new], at[first[shared]]]
+            rows = np.stack([anchor, ids, at])
+            out = [rows[:, ~new], rows[:, first[shared]]]
             if len(first):
                 if waiting is not None and not new_anchor[first[0]]:
-                    out_ids.append(waiting[0])
-                    out_at.append(waiting[1])
-                waiting = None if shared[-1] else (ids[first[-1:]], at[first[-1:]])
-            open_ = np.arange(sum(map(len, out_ids))) >= len(out_ids[0])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out_ids)), pa.array(np.concatenate(out_at)), pa.array(open_)], ["doc_id", "at", "open"])
+                    out.append(waiting)
+                waiting = None if shared[-1] else rows[:, first[-1:]]
+            found = np.concatenate(out, 1)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(np.arange(found.shape[1]) >= out[0].shape[1])], names)
 
-    return parts.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "at").mapInArrow(sift, "doc_id bigint, at bigint, open boolean")
+    return parts.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "at").mapInArrow(sift, "anchor bigint, doc_id bigint, at bigint, open boolean")
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +165,25 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "start", "lead", "bytes"])
 
 
+def _first_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of each window of the open segments, and where it stands first in a block."""
+    for batch in batches:
+        lists, ids = batch["open"], batch["doc_id"].to_numpy()
+        counts, at = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+        for block in text_blocks(batch["text"]):
+            a, b = counts[: block.first].sum(), counts[: block.first + block.rows].sum()
+            row, windows = np.repeat(np.arange(block.rows), counts[block.first : block.first + block.rows]), at[a:b] & 255
+            inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            row, start = np.repeat(row, windows), np.repeat(at[a:b] >> 16, windows) + inner
+            place = start + block.offsets[row]
+            whole, half = (block.hashes(place, place + size).view(np.int64) for size in (WINDOW, WINDOW // 2))
+            doc = ids[block.first + row]
+            order = np.lexsort([start, doc, half, whole])
+            new = np.ones(len(order), bool)
+            new[1:] = (whole[order[1:]] != whole[order[:-1]]) | (half[order[1:]] != half[order[:-1]])
+            yield pa.RecordBatch.from_arrays([pa.array(c[order[new]]) for c in (whole, half, doc, start)], ["whole", "half", "doc_id", "start"])
+
+
 def _sorted_suffixes(table: pa.Table) -> pa.Table | None:
     """Sort the windows of whole buckets; those equal to an earlier one come back as runs."""
     bucket = table["bucket"].to_numpy()
@@ -208,6 +234,14 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text.as_py() or b"", np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
             at = np.array(runs.values.to_numpy() if runs.is_valid else (), np.int64)
+            firsts, at = ~at[at < 0], at[at >= 0]
+            if len(firsts):
+                # Runs of whole segments, less the windows that stand here first.
+                np.add.at(edges, at >> 16, 1)
+                np.add.at(edges, (at >> 16) + (at & 255), -1)
+                again = np.cumsum(edges) > 0
+                again[firsts] = False
+                at, edges = np.flatnonzero(again) << 16 | 1, np.zeros(len(data) + 1, np.int64)
             np.add.at(edges, at >> 16, 1)
             np.add.at(edges, (at >> 16) + (at & 255) + WINDOW - 1, -1)
             gone = np.cumsum(edges[:-1]) > 0
@@ -234,11 +268,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = materialize(_repeats(_all_segments(placed.where(F.octet_length("text") >= WINDOW))))
     # Both joins below read this one exchange of the texts.
     texts = placed.repartition("doc_id")
-    open_ = found.where("open").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("open"))
-    contexts = texts.join(open_, F.col("doc_id") == F.col("id")).select("doc_id", "text", "open")
+    crowds = F.broadcast(materialize(found.where("open").groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")))
+
+    def with_open(segments_: DataFrame) -> DataFrame:
+        open_ = segments_.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("open"))
+        return texts.join(open_, F.col("doc_id") == F.col("id")).select("doc_id", "text", "open")
+
+    contexts = with_open(found.where("open").join(crowds, "anchor", "left_anti"))
     contexts = contexts.mapInArrow(_contexts, "bucket bigint, doc_id bigint, start bigint, lead int, bytes binary")
     others = by_whole_groups(contexts, ["bucket"], _sorted_suffixes, "doc_id bigint, at bigint")
-    runs = found.where("NOT open").select("doc_id", "at").union(others).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("runs"))
+    crowded = found.where("open").join(crowds, "anchor", "left_semi").select("doc_id", "at")
+    firsts = with_open(crowded).mapInArrow(_first_windows, "whole bigint, half bigint, doc_id bigint, start bigint")
+    firsts = firsts.groupBy("whole", "half").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.doc_id", F.bitwise_not("first.start").alias("at"))
+    runs = found.where("NOT open").select("doc_id", "at").union(others).union(crowded).union(firsts)
+    runs = runs.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("runs"))
     result = texts.join(runs, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "runs")
     result = result.union(docs.where("doc_id IS NULL").select("*", F.lit(None).cast("array<bigint>").alias("runs")))
     return result.mapInArrow(_kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")

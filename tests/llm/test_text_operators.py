@@ -54,8 +54,7 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     assert jaccard_join.similar_documents(empty(spark)).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    rows = made_texts(60, 2) + ODD
+def kept_by_brute_force(rows):
     seen, expected = set(), {}
     for i, text in rows:
         data = (text or "").encode()
@@ -68,12 +67,37 @@ def test_repeated_passages_equal_brute_force(spark):
         kept = bytes(c for c, g in zip(data, gone, strict=True) if not g)
         spans = len(re.findall(rb"\x01+", bytes(gone)))
         expected[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rows = made_texts(60, 2) + ODD
+    expected = kept_by_brute_force(rows)
     result = repeated_passages.without_repeats(frame(spark, [*rows, (None, "z" * 300)])).drop("kept").collect()
     assert {r[0]: tuple(r)[1:] for r in result if r[0] is not None} == expected
     assert [(r.n_bytes, r.n_removed) for r in result if r[0] is None] == [(300, 0)]
     assert repeated_passages.without_repeats(empty(spark)).count() == 0
 
 
+def test_passage_in_most_texts_is_not_sorted_in_one_piece(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 20)
+    sizes = spark.sparkContext.accumulator(0)
+    sort = repeated_passages._sorted_suffixes
+
+    def counted(table):
+        sizes.add(int(np.unique(table["bucket"].to_numpy(), return_counts=True)[1].max() > 20))
+        return sort(table)
+
+    monkeypatch.setattr(repeated_passages, "_sorted_suffixes", counted)
+    draw = random.Random(6)
+    noise = lambda: "".join(draw.choice("abcdefgh ") for _ in range(150))
+    passage = noise()
+    rows = [(i, noise() + passage + noise()) for i in range(80)] + [(100 + i, t) for i, t in made_texts(60, 2)]
+    found = repeated_passages.without_repeats(frame(spark, rows)).drop("kept").collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == kept_by_brute_force(rows)
+    assert sizes.value == 0
+
+
 def luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
