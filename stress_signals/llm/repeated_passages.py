@@ -92,10 +92,13 @@ def _all_segments(docs: DataFrame) -> DataFrame:
                 continue
             anchor, segment, doc, at = (np.concatenate(p) for p in zip(*parts, strict=True))
             order = np.lexsort([at, doc, segment])
+            # A repeated row brings the same places again.
+            copy = (segment[order[1:]] == segment[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]]) & (at[order[1:]] == at[order[:-1]])
+            order = order[np.append(True, ~copy)]
             known = order[1:][segment[order[1:]] == segment[order[:-1]]]
             anchor[known] = mix((doc[known] * 31 + at[known]).view(np.uint64)).view(np.int64)
             at[known] = ~at[known]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, segment, doc, at)], ["anchor", "segment", "doc_id", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[order]) for c in (anchor, segment, doc, at)], ["anchor", "segment", "doc_id", "at"])
 
     return docs.mapInArrow(find, "anchor bigint, segment bigint, doc_id bigint, at bigint")
 
@@ -105,13 +108,17 @@ def _repeats(parts: DataFrame) -> DataFrame:
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "doc_id", "at", "open"]
-        before = None  # anchor and segment of the row before
+        before = None  # the row before
         waiting = None  # the first segment of the last anchor, until another one follows
         for batch in batches:
             columns = [batch[c].to_numpy() for c in ("anchor", "segment", "doc_id", "at")]
             known = columns[3] < 0
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (columns[0][known], columns[2][known], ~columns[3][known], np.zeros(known.sum(), bool))], names)
-            anchor, segment, ids, at = (c[~known] for c in columns)
+            rows = np.stack([c[~known] for c in columns])
+            # Repeated rows in different batches bring the same places, too.
+            last = rows[:, :0] if before is None else before[:, None]
+            copy = (np.diff(np.concatenate([last, rows], 1)) == 0).all(0)
+            anchor, segment, ids, at = rows = rows[:, ~np.append(np.zeros(rows.shape[1] - len(copy), bool), copy)]
             if not len(anchor):
                 continue
             new_anchor, new = np.ones(len(anchor), bool), np.ones(len(anchor), bool)
@@ -120,7 +127,7 @@ def _repeats(parts: DataFrame) -> DataFrame:
             if before is not None:
                 new_anchor[0] = anchor[0] != before[0]
                 new[0] = new_anchor[0] or segment[0] != before[1]
-            before = anchor[-1], segment[-1]
+            before = rows[:, -1]
             first = np.flatnonzero(new)
             shared = ~new_anchor[first]
             shared[:-1] |= ~new_anchor[first][1:]
@@ -272,7 +279,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def with_open(segments_: DataFrame) -> DataFrame:
         open_ = segments_.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("open"))
-        return texts.join(open_, F.col("doc_id") == F.col("id")).select("doc_id", "text", "open")
+        return texts.join(open_, F.col("doc_id") == F.col("id")).select("doc_id", "text", "open").dropDuplicates(["doc_id"])
 
     contexts = with_open(found.where("open").join(crowds, "anchor", "left_anti"))
     contexts = contexts.mapInArrow(_contexts, "bucket bigint, doc_id bigint, start bigint, lead int, bytes binary")

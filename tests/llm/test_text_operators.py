@@ -79,6 +79,16 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.without_repeats(empty(spark)).count() == 0
 
 
+def test_repeated_rows_are_no_repeats_of_each_other(spark, monkeypatch):
+    rows = made_texts(60, 2)
+    expected = kept_by_brute_force(rows)
+    again = frame(spark, rows).union(frame(spark, rows[::3])).union(frame(spark, rows[:2]))
+    for crowd in (repeated_passages.CROWD, 3):
+        monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+        found = repeated_passages.without_repeats(again).drop("kept").collect()
+        assert sorted(tuple(r) for r in found) == sorted((i, *expected[i]) for i, _ in rows + rows[::3] + rows[:2])
+
+
 def test_passage_in_most_texts_is_not_sorted_in_one_piece(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CROWD", 20)
     sizes = spark.sparkContext.accumulator(0)
