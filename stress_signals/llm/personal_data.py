@@ -2,10 +2,10 @@
 
 Four rules with checks (Luhn, octets, digit counts) find e-mail addresses, IP
 addresses, card numbers and phone numbers. Loose patterns propose more spans that
-look like them. Boosted trees, fitted on a bounded sample where the rules say
-which candidates are real, judge these by their format and by the characters
-around them, and a threshold set on held-out candidates selects some. Texts are
-searched and scored by SQL expressions alone.
+look like them. The rules confirm some of these as real and refute those that fail
+a check; the others may be either. Boosted trees, fitted on a bounded sample, judge
+them by their format and by the characters around them, and select those that are
+like confirmed ones. Texts are searched and scored by SQL expressions alone.
 """
 
 from __future__ import annotations
@@ -27,7 +27,11 @@ KINDS = (
 )
 LOOSE = r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<![0-9])\+?\(?[0-9](?:[\x20().:/-]{0,3}[0-9]){6,}+"
 SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
-FEATURES = ("length", "digits", "letters", "at", "dots", "spaces", "dashes", "brackets", "plus", "others", "before", "after")
+FEATURES = ("length", "digits", "letters", "at", "dots", "spaces", "dashes", "brackets", "others", "before", "after")
+#: The rules ask phone numbers for a country code, so format is judged without it.
+COUNTRY = r"^\+[0-9]{1,3}(?=[^0-9])[\x20.-]*"
+#: What a candidate without confirmation counts in the fit, against 1 for a confirmed one.
+UNSURE = 0.05
 
 
 def _checked(spans: Column, kind: int) -> Column:
@@ -73,16 +77,23 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def _refuted(span: Column) -> Column:
+    """Whether a number of a card's length or an address's form fails the check of its kind."""
+    value = span["value"]
+    card = F.length(F.regexp_replace(value, "[^0-9]", "")).between(16, 19) & ~F.contains(value, F.lit("@"))
+    return (card & ~_valid(2, value)) | (value.rlike(r"^[0-9]+(\.[0-9]+){3}$") & ~_valid(1, value))
+
+
 def _features(text: Column, span: Column) -> Column:
     """Format and context of a candidate, as numbers."""
-    value = span["value"]
+    value = F.regexp_replace(span["value"], COUNTRY, "")
     count = lambda signs: F.length(value) - F.length(F.regexp_replace(value, f"[{signs}]", ""))
 
     def kind(sign: Column) -> Column:
         return F.when(sign.rlike(r"^\s?$"), 0).when(sign.rlike(r"^\p{L}$"), 1).when(sign.rlike("^[0-9]$"), 2).when(sign.rlike("^[.,;:!?)]$"), 3).otherwise(4)
 
     before = F.when(span["start"] == 0, "").otherwise(F.substring(text, span["start"], F.lit(1)))
-    values = [F.length(value), count("0-9"), count(r"\p{L}"), count("@"), count("."), count(" "), count("-"), count("()"), count("+"), count(r"^0-9\p{L}@. ()+-"), kind(before), kind(F.substring(text, span["end"] + 1, F.lit(1)))]
+    values = [F.length(value), count("0-9"), count(r"\p{L}"), count("@"), count("."), count(" "), count("-"), count("()"), count(r"^0-9\p{L}@. ()+-"), kind(before), kind(F.substring(text, span["end"] + 1, F.lit(1)))]
     return F.struct(*(v.cast("double").alias(n) for v, n in zip(values, FEATURES, strict=True)))
 
 
@@ -125,33 +136,29 @@ def _apply(node, x: np.ndarray) -> np.ndarray:
     return np.where(x[:, node[0]] <= node[1], _apply(node[2], x), _apply(node[3], x))
 
 
-def fit_trees(x: np.ndarray, real: np.ndarray, trees: int = 12, depth: int = 3, precision: float = 0.98) -> Trees:
-    """Fit on three quarters of the candidates; the rest sets the lowest margin that keeps the precision.
+def fit_trees(x: np.ndarray, real: np.ndarray, trees: int = 12, depth: int = 3) -> Trees:
+    """Fit on confirmed candidates (``real``) and unsure ones, which may be real, too.
 
-    Without both kinds of candidates nothing is ever selected.
+    Unsure ones count little, so that only formats and contexts with next to no
+    confirmed ones are turned down. Without both kinds nothing is ever selected.
     """
     if real.all() or not real.any():
         return Trees((), np.inf)
-    held = np.arange(len(real)) % 4 == 3
+    weight = np.where(real, 1, UNSURE)
     margins, grown = np.zeros(len(real)), []
     for _ in range(trees):
         p = 1 / (1 + np.exp(-margins))
-        tree = _grow(x[~held], (p - real)[~held], (p * (1 - p))[~held], depth)
+        tree = _grow(x, weight * (p - real), weight * p * (1 - p), depth)
         grown.append(tree)
         margins += _apply(tree, x)
-    order = np.argsort(-margins[held], kind="stable")
-    ranked, truth = margins[held][order], real[held][order]
-    good = np.cumsum(truth) / np.arange(1, len(truth) + 1) >= precision
-    last = np.append(ranked[1:] < ranked[:-1], True)
-    fine = ranked[good & last]
-    return Trees(tuple(grown), float(fine.min()) if len(fine) else np.inf)
+    return Trees(tuple(grown), 0.0)
 
 
 def learn_trees(docs: DataFrame, documents: int = 20_000, candidates: int = 3000) -> Trees:
-    """Fit on the candidates of a bounded sample of documents; those that a rule confirms are real."""
+    """Fit on the candidates of a bounded sample of documents; refuted ones take no part."""
     drawn = docs.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").orderBy(F.xxhash64("_id"), "_id").limit(documents)
     sample = with_spans(docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"), "left_semi"))
-    judged = F.transform("_loose", lambda s: F.struct(_features(F.col("_text"), s).alias("x"), _overlaps(s, F.col("_base")).alias("real"), s["start"].alias("start")))
+    judged = F.transform(F.filter("_loose", lambda s: _overlaps(s, F.col("_base")) | ~_refuted(s)), lambda s: F.struct(_features(F.col("_text"), s).alias("x"), _overlaps(s, F.col("_base")).alias("real"), s["start"].alias("start")))
     rows = sample.where(F.size("_loose") > 0).select("doc_id", F.explode(judged).alias("c")).orderBy(F.xxhash64("doc_id"), "doc_id", "c.start").limit(candidates).select("c.x.*", "c.real").collect()
     return fit_trees(np.array([r[:-1] for r in rows], float).reshape(len(rows), len(FEATURES)), np.array([r[-1] for r in rows], bool))
 
@@ -165,7 +172,7 @@ def found_spans(docs: DataFrame, trees: Trees) -> DataFrame:
     spans = with_spans(docs)
     if not np.isfinite(trees.threshold):
         return spans.withColumn("_spans", F.col("_base"))
-    chosen = F.filter("_loose", lambda s: ~_overlaps(s, F.col("_base")) & (trees.margin(_features(F.col("_text"), s)) >= trees.threshold))
+    chosen = F.filter("_loose", lambda s: ~_overlaps(s, F.col("_base")) & ~_refuted(s) & (trees.margin(_features(F.col("_text"), s)) >= trees.threshold))
     digits = lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
     named = F.transform(chosen, lambda s: F.struct(F.when(F.contains(s["value"], F.lit("@")), 0).when(digits(s) >= 16, 2).otherwise(3).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
     return spans.withColumn("_spans", F.when(F.size("_loose") == 0, F.col("_base")).otherwise(F.array_sort(F.concat("_base", named.cast(SPANS)))))

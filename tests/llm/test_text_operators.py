@@ -139,6 +139,20 @@ def test_personal_data_rules_equal_python(spark):
     assert personal_data.personal_data(empty(spark)).count() == 0
 
 
+def test_numbers_without_country_code_are_found(spark):
+    """All addresses and numbers are made up. Most phone numbers lack the sign that the rule needs."""
+    draw = random.Random(8)
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    rows, phones = [], {}
+    for i in range(600):
+        phone = f"({digits(3)}) 555-{digits(4)}"
+        before = f"on 20{digits(2)}-1{digits(1)}-2{digits(1)} id x{digits(9)}f call " + "+1 " * (i % 6 == 0)
+        rows.append((i, f"{before}{phone} or write to ab{i}@mail.example.com today"))
+        phones[i] = f"phone:{len(before) - 3 * (i % 6 == 0)}:{len(before) + len(phone)}"
+    found = {r.doc_id: r.spans.split(",") for r in personal_data.personal_data(frame(spark, rows)).collect()}
+    assert all(len(found[i]) == 2 and found[i][1] == phones[i] for i in phones)
+
+
 def test_boosted_trees_learn_a_rule():
     draw = np.random.default_rng(3)
     x = draw.integers(0, 10, (400, len(personal_data.FEATURES))).astype(float)
