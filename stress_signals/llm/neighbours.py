@@ -5,6 +5,9 @@ shifted at random within a grid whose Hilbert curve puts all rows in one order.
 The orders are cut into blocks of even size. A query meets the rows of the blocks
 around its own place on every curve, and the nearest of all of these are kept by
 their true distance.
+
+Rows with equal vectors would crowd these blocks, so they go through the search as
+one, with as many of their smallest ids as an answer can hold.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stress_signals.session import materialize
+
 DIMS = 8
 BITS = 4
 #: Rows in a block of a curve.
@@ -83,6 +88,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
+def _distinct(rows: DataFrame, most: int) -> DataFrame:
+    """One row for each vector: ``id``, a hash of it, its ``most`` smallest ``ids``, and whether any of its rows asks."""
+    first = Window.partitionBy("v", "asks").orderBy("own")
+    some = rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= most)
+    groups = some.groupBy("v").agg(F.slice(F.array_sort(F.array_distinct(F.collect_list("own"))), 1, most).alias("ids"), F.max("asks").alias("asks"))
+    return groups.select(F.xxhash64("v").alias("id"), "v", "asks", "ids", F.size("v").alias("dims"))
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, neighbours: int = 10, curves: int = 14, reach: float = 0.1, id_column: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -90,12 +103,14 @@ def nearest_neighbours(
 
     Rows where ``is_query`` holds look for their nearest ``neighbours`` among all
     other rows of their length. On each of ``curves`` orders a query sees at least
-    the share ``reach`` of all rows around its place; the recall depends on these
-    two alone, not on the number of rows. Unusable vectors take no part. Repeated
+    the share ``reach`` of all distinct vectors around its place; the recall depends on these
+    two alone, not on the number of rows. Equal vectors are always found. Unusable vectors take no part. Repeated
     ids are one row if their vectors agree. Ties go to the smaller id.
     """
-    rows = vectors.where(usable(vector) & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(vector).alias("v"), is_query.alias("asks"))
-    rows = rows.withColumn("dims", F.size("v"))
+    rows = vectors.where(usable(vector) & F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("own"), F.col(vector).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    asking = rows.where("asks").select(F.col("own").alias("query_id"), F.xxhash64("v").alias("id")).distinct()
+    # A row that asks is no answer to itself, so one more than the answer holds is kept.
+    rows = materialize(_distinct(rows.distinct(), neighbours + 1))
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("dims", "v").toArrow()
     sizes = {r["dims"]: r["count"] for r in rows.groupBy("dims").count().collect()}
     fitted = {}
@@ -111,8 +126,9 @@ def nearest_neighbours(
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays([*own.columns, lists], [*batch.schema.names, "keys"])
 
-    keyed = rows.mapInArrow(order, "id bigint, v array<float>, asks boolean, dims int, keys array<double>" if dict(rows.dtypes)["v"] == "array<float>" else "id bigint, v array<double>, asks boolean, dims int, keys array<double>")
-    placed = keyed.select("id", "v", "asks", "dims", F.posexplode("keys").alias("curve", "key"))
+    kind = dict(rows.dtypes)["v"]
+    keyed = rows.mapInArrow(order, f"id bigint, v {kind}, asks boolean, ids array<bigint>, dims int, keys array<double>")
+    placed = keyed.select("dims", F.posexplode("keys").alias("curve", "key"))
     most = max(sizes.values(), default=1)
     blocks = max(1, math.ceil(most / BLOCK))
     cuts = placed.groupBy("dims", "curve").agg(F.percentile_approx("key", [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks).alias("cuts"))
@@ -134,12 +150,11 @@ def nearest_neighbours(
                     near = asks & (centre + step < blocks)
                     takes.append((ids[near], (centre + step)[near], True))
                 for some, block, asking in takes:
-                    columns = [batch[c].take(pa.array(some)) for c in ("id", "v", "dims")]
+                    columns = [batch[c].take(pa.array(some)) for c in ("id", "v", "ids", "dims")]
                     columns += [pa.array(np.full(len(some), curve), pa.int32()), pa.array(block, pa.int32()), pa.array(np.full(len(some), asking))]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "v", "dims", "curve", "block", "asking"])
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "v", "ids", "dims", "curve", "block", "asking"])
 
-    kind = dict(rows.dtypes)["v"]
-    met = keyed.mapInArrow(spread, f"id bigint, v {kind}, dims int, curve int, block int, asking boolean")
+    met = keyed.mapInArrow(spread, f"id bigint, v {kind}, ids array<bigint>, dims int, curve int, block int, asking boolean")
 
     def rank(group: pa.Table) -> pa.Table:
         asking = group.filter(group["asking"])
@@ -148,6 +163,9 @@ def nearest_neighbours(
         if len(asking) and len(others):
             a, b, ids = _matrix(asking["v"]), _matrix(others["v"]), others["id"].to_numpy()
             squares = (b**2).sum(1)
+            lists = others["ids"].combine_chunks()
+            members, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
             for query, vector_ in zip(asking["id"].to_numpy(), a, strict=True):
                 rough = squares - 2 * (b @ vector_)
                 rough[ids == query] = np.inf
@@ -158,12 +176,18 @@ def nearest_neighbours(
                     near = np.arange(len(rough))
                 near = near[ids[near] != query]
                 exact = np.sqrt(((b[near] - vector_) ** 2).sum(1))
-                best = np.lexsort((ids[near], exact))[:neighbours]
-                found.append((np.full(len(best), query), ids[near][best], exact[best]))
+                count = sizes[near]
+                own = members[np.repeat(starts[near] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+                exact = np.repeat(exact, count)
+                best = np.lexsort((own, exact))[:neighbours]
+                found.append((np.full(len(best), query), own[best], exact[best]))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+        return pa.table(dict(zip(("id", "vec_id", "score"), columns, strict=True)))
 
-    nearest = met.groupBy("dims", "curve", "block").applyInArrow(rank, "query_id bigint, vec_id bigint, score double")
+    nearest = met.groupBy("dims", "curve", "block").applyInArrow(rank, "id bigint, vec_id bigint, score double")
+    equal = rows.where("asks").select("id", F.explode("ids").alias("vec_id"), F.lit(0.0).alias("score"))
+    answers = nearest.union(equal).groupBy("id").agg(F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, neighbours + 1).alias("answers"))
+    nearest = asking.join(answers, "id").select("query_id", F.inline("answers")).where("vec_id <> query_id")
     ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         nearest.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

@@ -41,6 +41,16 @@ def test_neighbours_recall_and_ties(spark):
     assert set(found.query_id) == set(range(0, 6000, 100))
 
 
+def test_many_copies_of_a_vector_give_the_smallest_ids(spark):
+    vectors = np.random.default_rng(6).normal(size=(30_000, 4))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id").isin(3, 2997, 29_997)).toPandas().sort_values("rank")
+    for query in (3, 2997, 29_997):
+        own = found[found.query_id == query]
+        assert list(own.vec_id) == [i for i in range(0, 36, 3) if i != query][:10] and (own.score == 0).all()
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 50), "abc"[i % 3] if i % 7 else None) for i in range(3000)] + [(5000, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
