@@ -54,6 +54,13 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     assert jaccard_join.similar_documents(empty(spark)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "other words"), (3, "other words"), (None, text), (None, text)]
+    found = jaccard_join.distinct_documents(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, text), (0, text), (1, text), (3, "other words")]
+
+
 def kept_by_brute_force(rows):
     seen, expected = set(), {}
     for i, text in rows:
