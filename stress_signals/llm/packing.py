@@ -9,38 +9,20 @@ which ranks of each length go where, and ranked documents look up their places.
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stress_signals.llm.running_totals import running_totals
+from stress_signals.llm.tokens import BytePairTokenizer
 from stress_signals.session import materialize
 
 SEQUENCE = 1024
-END = 0
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON file, run by tiktoken, which is several times as fast.
-
-    Such a file writes bytes as printable characters and numbers its tokens in
-    the order of their merges, which are just the ranks that tiktoken needs.
-    """
-    content = json.loads(vocabulary)
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in content["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -51,11 +33,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) ->
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(shared.value)
+        tokenizer = BytePairTokenizer(shared.value)
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), END], "<u4")
+                ids = tokenizer.document_ids(text.as_py())
                 for start in range(0, len(ids), sequence):
                     piece = ids[start : start + sequence]
                     rows.append(row)

@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stress_signals.llm.best_fit import pack_best_fit
 from stress_signals.llm.jaccard_join import similar_documents
 from stress_signals.llm.language import identify_languages
 from stress_signals.llm.mixing import mix_sources
@@ -78,6 +79,11 @@ def packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(table(spark, folder, "documents"), vocabulary())
 
 
+def best_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole documents in as few sequences as possible; only those too long for one are cut."""
+    return pack_best_fit(table(spark, folder, "documents"), vocabulary()).drop("filled")
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Learned from the documents and labels outside the held-out fold."""
     learn = id_fold(TOXICITY_FOLDS) != 0

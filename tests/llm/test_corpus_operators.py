@@ -81,7 +81,6 @@ def test_packing_round_trip(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     pieces = packing.pack_documents(docs, queries.vocabulary()).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     for doc, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids, 0], "<u4")
         assert list(own.start) == [0, *own.length.cumsum()[:-1]] and own.length.sum() == len(ids)
