@@ -1,4 +1,4 @@
-"""Work on many small groups within one task, and on large ones in pairs of parts."""
+"""Work on many small groups within one task."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def paired_parts(members: DataFrame, group: str, member: str, limit: int) -> DataFrame:
-    """Add ``part``, ``left`` and ``right``, so that all pairs of a group's members meet in bounded tasks.
-
-    ``members`` has ``members``, the size of the group. A group of up to ``limit``
-    members has one part. A larger one is dealt into parts of about that size, and
-    each member goes to every pair of parts that holds its own. Members of parts
-    ``left`` and ``right`` are to be compared across the two.
-    """
-    parts = F.ceil(F.col("members") / limit).cast("int")
-    dealt = members.withColumn("part", F.pmod(F.xxhash64(group, member), F.ceil(F.col("members") / limit)).cast("int"))
-    other = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return other.select(*members.columns, "part", F.least("part", "_other").alias("left"), F.greatest("part", "_other").alias("right"))
 
 
 def by_whole_groups(df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:

@@ -37,8 +37,10 @@ def empty(spark):
     return frame(spark, []).where("false")
 
 
-def test_similar_documents_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BUCKET", 6)
+@pytest.mark.parametrize("bucket, leaders", [(1024, 64), (6, 2), (6, 0)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, bucket, leaders):
+    monkeypatch.setattr(jaccard_join, "BUCKET", bucket)
+    monkeypatch.setattr(jaccard_join, "LEADERS", leaders)
     rows = made_texts(120, 1) + ODD
     rows.append((907, rows[0][1]))
     sets = {}
@@ -50,7 +52,7 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     for _ in sets:
         group = {i: min([group[i], *(group[j] for j in near[i])]) for i in sets}
     found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similar_documents(frame(spark, rows)).collect()}
-    assert found == {i: (group[i], len(near[i])) for i in sets}
+    assert found == {i: (group[i], sum(group[j] == group[i] for j in sets) - 1) for i in sets}
     assert jaccard_join.similar_documents(empty(spark)).count() == 0
 
 
