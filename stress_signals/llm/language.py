@@ -100,11 +100,23 @@ class SuffixAutomaton:
 
 
 def fit_languages(sample: pa.Table, chars: int = 60_000) -> dict[str, SuffixAutomaton]:
-    """An automaton of up to ``chars`` characters of lower-case text for each ``label`` of the sample."""
+    """An automaton of up to ``chars`` characters of lower-case text for each ``label`` of the sample.
+
+    Every text gives an equal part. Nothing is learned of labels whose texts hold no letter.
+    """
     texts: dict[str, list[str]] = {}
     for label, text in zip(sample["label"].to_pylist(), sample["text"].to_pylist(), strict=True):
-        texts.setdefault(label, []).extend(words_of(text))
-    return {label: SuffixAutomaton(" ".join(own)[:chars]) for label, own in sorted(texts.items())}
+        if words := words_of(text):
+            texts.setdefault(label, []).append(" ".join(words))
+    parts = {label: sorted(own, key=len) for label, own in sorted(texts.items())}
+    learned = {}
+    for label, own in parts.items():
+        taken, left = [], chars
+        for done, text in enumerate(own):
+            taken.append(text[: left // (len(own) - done)])
+            left -= len(taken[-1])
+        learned[label] = SuffixAutomaton(" ".join(taken))
+    return learned
 
 
 def predict_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) -> DataFrame:

@@ -49,8 +49,8 @@ def _features(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For words, then for grams: the feature of each occurrence, and each text's offsets in them."""
     starts, ends, offsets = block.words()
     yield (block.hashes(starts, ends) >> np.uint64(64 - BITS)).astype(np.int64), offsets
-    grams = (block.grams(GRAM) >> np.uint64(64 - BITS)).astype(np.int64) + (1 << BITS)
-    yield grams, np.minimum(block.offsets, len(grams))
+    grams, starts = block.grams(GRAM)
+    yield (grams >> np.uint64(64 - BITS)).astype(np.int64) + (1 << BITS), np.searchsorted(starts, block.offsets)
 
 
 def _margins(block: TextBlock, model: QualityModel) -> np.ndarray:

@@ -43,7 +43,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values[offsets[i]:offsets[i + 1]]`` for every row i."""
-    sums = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    if values.dtype.kind == "f":
+        # Each row is summed by itself, so that its neighbours don't change how it is rounded.
+        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        return np.bincount(rows, values[offsets[0] : offsets[-1]], len(offsets) - 1)
+    sums = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=sums[1:])
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
@@ -66,10 +70,13 @@ class TextBlock:
             np.cumsum(_CODES[self.data] * _power_table(_MULTIPLIER, len(self.data))[: len(self.data)], out=self._sums[1:])
         return mix((self._sums[ends] - self._sums[starts]) * _power_table(_INVERSE, len(self.data))[starts])
 
-    def grams(self, length: int) -> np.ndarray:
-        """Hash of the ``length`` bytes from every position on, whatever text they end in."""
-        count = max(0, len(self.data) - length + 1)
-        return self.hashes(slice(0, count), slice(length, length + count))
+    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of ``length`` bytes within one text, and where they begin."""
+        inside = np.ones(len(self.data), bool)
+        for step in range(1, length):
+            inside[np.maximum(self.offsets[1:] - step, 0)[self.offsets[1:] >= step]] = False
+        starts = np.flatnonzero(inside)
+        return self.hashes(starts, starts + length), starts
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each word, and the offsets of each text's words in them."""

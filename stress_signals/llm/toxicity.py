@@ -53,7 +53,7 @@ def _occurrences(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     starts, ends, _ = block.words()
     yield block.hashes(starts, ends), starts
     for length in GRAMS:
-        yield block.grams(length), np.arange(max(0, len(block.data) - length + 1))
+        yield block.grams(length)
 
 
 def _present(block: TextBlock, features: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

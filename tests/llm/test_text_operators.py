@@ -232,3 +232,21 @@ def test_features_are_counted_by_texts_that_hold_them():
     held = Counter(h for found in toxicity._each_text(texts) for h in set(found.tolist()))
     assert dict(zip(keys.tolist(), counts.tolist(), strict=True)) == {h: n for h, n in held.items() if n >= 6}
     assert len(keys)
+
+
+@pytest.mark.parametrize("text", ["", "b", "bad", "a bad text é", "ba" * 300])
+def test_scores_do_not_depend_on_the_texts_around(text):
+    draw = np.random.default_rng(3)
+    model = quality.QualityModel(draw.normal(size=2 << quality.BITS).astype(np.float32), 0.1, 1.0, 0.0)
+    around = ["bad ", text, None, text, "d" * 50, text]
+    alone = quality._margins(next(quality.text_blocks(pa.array([text]))), model)
+    together = quality._margins(next(quality.text_blocks(pa.array(around))), model)
+    assert (together[[1, 3, 5]] == alone[0]).all()
+    block, single = (toxicity._lower(next(toxicity.text_blocks(pa.array(t)))) for t in (around, [text]))
+    found = sorted(h for hashes, at in toxicity._occurrences(block) for h in hashes[block.row_of(at) == 3])
+    assert found == sorted(h for hashes, _ in toxicity._occurrences(single) for h in hashes)
+
+
+def test_languages_without_letters_are_not_learned():
+    sample = pa.table({"label": ["en", "en", "none"], "text": ["the cat sat", "on the mat", "12 34"]})
+    assert list(language.fit_languages(sample)) == ["en"]
