@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from stress_signals.config import DEFAULT_SETTINGS, MonitorSettings, default_backfill_dates
 from stress_signals.functions.scalar import classify_regime, logistic
 from stress_signals.operators import align, observations as ops
-from stress_signals.plans import analytics, daily, history, monitor, reports
+from stress_signals.operators.versions import observation_versions as value_versions
+from stress_signals.plans import analytics, calibration, configured, daily, evaluation, fetch_checks, history, monitor, render, reports
 from stress_signals.plans.monitor import MonitorRun, clean_in_lookback
 from stress_signals.sources import decoders, responses as resp, tables
 
@@ -416,13 +417,12 @@ def stream_decode_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def report_email_render(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
     """Each entity's report mail as HTML with inline SVG charts."""
-    from stress_signals.plans import render
-
     run = _run(spark, root, settings)
     run.share = True
     ents = _entities(spark, root)
     digest = reports.alert_digest(run, run.alerts(), ents, settings)
-    return render.render_mail(digest, reports.snapshot(run, ents, settings), reports.chart_series(run, settings))
+    phrases = format_thresholds(spark, root, settings)
+    return render.render_mail(digest, reports.snapshot(run, ents, settings), reports.chart_series(run, settings), phrases)
 
 
 def stress_contributions(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
@@ -439,3 +439,51 @@ def alert_staleness(spark: SparkSession, root: str, stale_days: int = 5, setting
     return alerts.select(
         "entity_id", "rule_order", "name", "severity", "obs_date", age.alias("days_old"), (age > stale_days).alias("stale")
     )
+
+
+# ------------------------------------------------------------ revisions, fetch checks and evaluation
+
+
+def observation_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that the log has held, with the time in which it did."""
+    return value_versions(_obs(spark, root))
+
+
+def reconcile_fetched_series(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """Whether the log holds what the landed responses said, per entity and series."""
+    matched = fetch_checks.matched_values(load_series(spark, root, settings), _obs(spark, root), _cat(spark, root), settings)
+    return fetch_checks.reconcile_fetched_series(matched)
+
+
+def refetch_plan(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """Date ranges to fetch again, where an entity lacks what others have."""
+    return fetch_checks.refetch_plan(load_series(spark, root, settings), _resp(spark, root))
+
+
+def entity_regime_history(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """The runs of days that each entity spent in one regime."""
+    return reports.entity_regime_history(stress_panel(spark, root, settings))
+
+
+def alert_rule_backtest(
+    spark: SparkSession, root: str, dates: Optional[Sequence[dt.date]] = None, settings: MonitorSettings = evaluation.EVALUATION
+) -> DataFrame:
+    """How often each rule fired on past run dates, and how often spreads then widened."""
+    return evaluation.alert_rule_backtest(_obs(spark, root), dates or evaluation.backtest_dates(), settings)
+
+
+def fit_stress_weights(spark: SparkSession, root: str, settings: MonitorSettings = evaluation.EVALUATION) -> DataFrame:
+    """Weights of the stress score learned from what spreads did afterwards."""
+    return evaluation.fit_stress_weights(_run(spark, root, settings), settings.as_of)
+
+
+def calibrate_alert_levels(spark: SparkSession, root: str, settings: MonitorSettings = evaluation.EVALUATION) -> DataFrame:
+    """Alert levels that an entity's own history seldom reached."""
+    return calibration.calibrate_alert_levels(signal_panel(spark, root, settings))
+
+
+def configured_report_run(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """The messages of a whole daily run in which every entity has its own settings."""
+    return configured.configured_report_run(
+        spark, _resp(spark, root), _cat(spark, root), _entities(spark, root), tables.subscriptions(spark, root), tables.monitor_settings(spark, root), settings
+    ).outbox

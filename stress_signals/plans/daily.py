@@ -18,8 +18,10 @@ from stress_signals.config import DEFAULT_SETTINGS, MonitorSettings
 from stress_signals.plans import reports
 from stress_signals.plans.monitor import ALERT_COLUMNS, MonitorRun
 from stress_signals.plans.storage import write_run
+from stress_signals.session import materialize
 from stress_signals.sources import decoders
-from stress_signals.sources.responses import ingest_landed_responses, select_response
+from stress_signals.sources.nested import unreadable_bodies
+from stress_signals.sources.responses import dataset_name, ingest_landed_responses, select_response
 
 
 def todays_fetches(responses: DataFrame, catalog: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -47,9 +49,8 @@ def decoded_series(
     """``(series, selected, errors)`` of the run: decoded clean series in the lookback."""
     fetches = todays_fetches(responses, catalog, settings)
     selected = select_response(fetches)
-    series, errors = decoders.load_series(
-        spark, responses, catalog, selected, settings.as_of, settings.lookback_days
-    )
+    chosen = decoders.chosen_responses(responses, selected)
+    series, errors = decoders.load_series(spark, chosen, catalog, selected, settings.as_of, settings.lookback_days)
     return series, selected, errors
 
 
@@ -79,8 +80,11 @@ def quarantine(responses: DataFrame, selected: DataFrame, errors: DataFrame) ->
     fred_bad = fred_rejects.join(chosen.select("response_id", "request_id"), "response_id").select(
         "response_id", "entity_id", "request_id", "reason"
     )
+    swaps = chosen.where(dataset_name().isin(*decoders.SWAPS))
+    unread = unreadable_bodies(swaps).join(judged, "response_id", "left_anti")
     return (
         failed.unionByName(judged)
+        .unionByName(unread)
         .unionByName(fred_bad)
         .unionByName(errors.select("response_id", "entity_id", "request_id", "reason"))
     )
@@ -103,8 +107,8 @@ def run_daily_job(
     its partitions.
     """
     out = out_dir.rstrip("/")
-    fetches = todays_fetches(responses, catalog, settings)
-    selected = select_response(fetches)
+    selected = materialize(select_response(todays_fetches(responses, catalog, settings)))
+    responses = decoders.chosen_responses(responses, selected)
     series, errors = decoders.load_series(spark, responses, catalog, selected, settings.as_of, settings.lookback_days)
     write_run(series, f"{out}/decoded_observations", settings.as_of)
     write_run(quarantine(responses, selected, errors), f"{out}/quarantine", settings.as_of)

@@ -213,27 +213,22 @@ def settings_levels(settings_df: DataFrame, defaults: MonitorSettings = DEFAULT_
     return level
 
 
-def entity_settings_monitor(
-    obs: DataFrame, settings_df: DataFrame, defaults: MonitorSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Alert rules with each entity's own window, lookback, repo switch and levels.
+def entity_run(clean: DataFrame, settings_df: DataFrame, defaults: MonitorSettings = DEFAULT_SETTINGS) -> tuple[MonitorRun, DataFrame]:
+    """The monitor on clean series under each entity's own settings, and the columns of its levels.
 
-    Settings rows are joined to the log by entity (one row per entity at most;
-    Spark broadcasts the side only when its estimated size is under the
-    broadcast threshold). The rolling window then varies per row, which the
-    per-row window path of ``rolling_stats`` handles exactly.
+    Settings rows are joined by entity (one row per entity at most; Spark
+    broadcasts the side only when its estimated size is under the broadcast
+    threshold). The rolling window then varies per row, which the per-row window
+    path of ``rolling_stats`` handles exactly.
     """
     s = settings_df.select(
         "entity_id",
-        F.coalesce("rolling_window", F.lit(defaults.window)).alias("_window"),
-        F.coalesce("lookback_days", F.lit(defaults.lookback_days)).alias("_lookback"),
-        F.coalesce("include_repo", F.lit(defaults.include_repo)).alias("_repo"),
+        F.col("rolling_window").alias("_window"),
+        F.col("lookback_days").alias("_lookback"),
+        F.col("include_repo").alias("_repo"),
         *[F.col(name).alias(f"set_{name}") for name in LEVEL_SETTINGS],
     )
-    # Deduplicate first (on the full key, so a hot entity spreads out), then
-    # attach the per-entity settings to the much smaller clean rows.
-    clean = current_observations(obs.where(F.col("obs_date") <= F.lit(defaults.as_of)))
-    clean = (
+    own = (
         clean.join(s.select("entity_id", "_window", "_lookback", "_repo"), "entity_id", "left")
         .select(
             "entity_id",
@@ -247,12 +242,18 @@ def entity_settings_monitor(
         .where(F.col("obs_date") >= F.date_sub(F.lit(defaults.as_of), F.col("_lookback")))
         .drop("_lookback")
     )
-    run = MonitorRun(
-        clean,
-        keys=KEYS,
-        window="_window",
-        include_repo="_repo",
-        levels=settings_levels(s, defaults),
-    )
-    levels = s.select("entity_id", *[f"set_{name}" for name in LEVEL_SETTINGS])
+    run = MonitorRun(own, keys=KEYS, window="_window", include_repo="_repo", levels=settings_levels(s, defaults))
+    return run, s.select("entity_id", *[f"set_{name}" for name in LEVEL_SETTINGS])
+
+
+def entity_settings_monitor(
+    obs: DataFrame, settings_df: DataFrame, defaults: MonitorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Alert rules with each entity's own window, lookback, repo switch and levels.
+
+    The log is deduplicated first (on the full key, so a hot entity spreads out);
+    the settings then meet the much smaller clean rows.
+    """
+    clean = current_observations(obs.where(F.col("obs_date") <= F.lit(defaults.as_of)))
+    run, levels = entity_run(clean, settings_df, defaults)
     return run.alerts(level_columns=levels).select("entity_id", *ALERT_COLUMNS)

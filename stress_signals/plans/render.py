@@ -79,17 +79,20 @@ def chart_images(charts: DataFrame) -> DataFrame:
     return per_chart.select("entity_id", "chart", img.alias("img"))
 
 
-def render_mail(digest: DataFrame, snapshot: DataFrame, charts: DataFrame) -> DataFrame:
-    """``(entity_id, subject, html)`` per entity of the digest."""
-    snap = snapshot.groupBy("entity_id").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "row_order",
-                    F.concat(F.lit("<tr><td><b>"), _escape(F.col("label")), F.lit("</b></td><td>"), _escape(F.col("text")), F.lit("</td></tr>")).alias("row"),
-                )
-            )
-        ).alias("rows")
+def _row(*cells: Column) -> Column:
+    """A table row; missing cells are empty."""
+    return F.concat(F.lit("<tr>"), *[x for c in cells for x in (F.lit("<td>"), _escape(F.coalesce(c, F.lit(""))), F.lit("</td>"))], F.lit("</tr>"))
+
+
+def render_mail(digest: DataFrame, snapshot: DataFrame, charts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(entity_id, subject, html)`` per entity of the digest.
+
+    ``phrases`` has a sentence on the levels of each signal of an entity. One table
+    states regime and probability, then each signal with its latest value and levels.
+    """
+    lines = snapshot.join(phrases, ["entity_id", "signal"], "left")
+    snap = lines.groupBy("entity_id").agg(
+        F.array_sort(F.collect_list(F.struct("row_order", _row(F.col("label"), F.col("text"), F.col("phrase")).alias("row")))).alias("rows")
     )
     imgs = chart_images(charts).groupBy("entity_id").agg(
         F.array_sort(F.collect_list(F.struct("chart", "img"))).alias("imgs")
@@ -101,15 +104,11 @@ def render_mail(digest: DataFrame, snapshot: DataFrame, charts: DataFrame) -> Da
     html = F.concat(
         F.lit("<html><body><h2>"),
         _escape(F.col("subject")),
-        F.lit("</h2><h3>Overall regime</h3><p><b>Current regime:</b> "),
-        F.col("regime"),
-        F.lit("<br><b>Stress probability:</b> "),
-        F.col("prob_text"),
-        F.lit("</p><h3>Alerts</h3>"),
-        alerts_html,
-        F.lit("<h3>Snapshot</h3><table>"),
+        F.lit("</h2><table><tr><th>Signal</th><th>Latest</th><th>Levels</th></tr>"),
+        _row(F.lit("Regime"), F.col("regime"), F.col("prob_text")),
         F.coalesce(F.array_join(F.transform("rows", lambda r: r.row), ""), F.lit("")),
-        F.lit("</table><h3>Charts</h3>"),
+        F.lit("</table><h3>Fired rules</h3>"),
+        alerts_html,
         F.coalesce(F.array_join(F.transform("imgs", lambda r: r.img), ""), F.lit("")),
         F.lit("</body></html>"),
     )

@@ -30,6 +30,7 @@ from stress_signals.config import (
 )
 from stress_signals.functions.scalar import dated_text, fixed, grouped, percent, threshold_phrase
 from stress_signals.operators.observations import trailing_days
+from stress_signals.operators.rules import Levels, default_levels
 from stress_signals.plans.monitor import MonitorRun
 
 KEYS = ("entity_id",)
@@ -140,21 +141,19 @@ def regime_summary(run: MonitorRun, entities: DataFrame) -> DataFrame:
     )
 
 
-def chart_specs(settings: MonitorSettings = DEFAULT_SETTINGS):
-    """(chart, signal, kind, stress, crisis): fixed levels or moving-band k values."""
-    s = settings
-    specs = [
-        (1, HY_OAS, "fixed", s.hy_level, s.hy_level + 1.5),
-        (2, BBB_OAS, "fixed", s.bbb_level, s.bbb_level + 0.75),
-        (3, SPREAD_BPS, "fixed", s.spread_bps_level, max(s.spread_bps_level + 10.0, 20.0)),
-        (4, "rrp_total_z", "fixed", s.rrp_z_level, s.rrp_z_level + 0.5),
-        (5, HY_MINUS_BBB, "bands", s.z_level, s.z_level + 1.0),
-        (7, STRESS_SCORE, "fixed", SCORE_STRESS_LEVEL, SCORE_CRISIS_LEVEL),
-        (8, STRESS_PROB, "fixed", 75.0, 85.0),
+def chart_specs(level: Levels, include_repo: bool = False):
+    """(chart, signal, moving bands?, stress, crisis): levels, or how many deviations the bands lie off the mean."""
+    repo = [(6, REPO_TOTAL, True, level("repo_z_level"), level("repo_z_level") + 0.5)] if include_repo else []
+    return [
+        (1, HY_OAS, False, level("hy_level"), level("hy_level") + 1.5),
+        (2, BBB_OAS, False, level("bbb_level"), level("bbb_level") + 0.75),
+        (3, SPREAD_BPS, False, level("spread_bps_level"), F.greatest(level("spread_bps_level") + 10.0, F.lit(20.0))),
+        (4, "rrp_total_z", False, level("rrp_z_level"), level("rrp_z_level") + 0.5),
+        (5, HY_MINUS_BBB, True, level("z_level"), level("z_level") + 1.0),
+        *repo,
+        (7, STRESS_SCORE, False, F.lit(SCORE_STRESS_LEVEL), F.lit(SCORE_CRISIS_LEVEL)),
+        (8, STRESS_PROB, False, F.lit(75.0), F.lit(85.0)),
     ]
-    if s.include_repo:
-        specs.insert(5, (6, REPO_TOTAL, "bands", s.repo_z_level, s.repo_z_level + 0.5))
-    return specs
 
 
 def chart_points(run: MonitorRun) -> DataFrame:
@@ -173,26 +172,32 @@ def chart_points(run: MonitorRun) -> DataFrame:
     return _long_panel(run, items)
 
 
-def chart_series(run: MonitorRun, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def chart_series(run: MonitorRun, settings: MonitorSettings = DEFAULT_SETTINGS, level_columns: DataFrame | None = None) -> DataFrame:
     """Last ``chart_days`` days of each chart's signal with its stress and crisis levels.
 
+    ``level_columns`` holds what the levels of ``run`` read, where entities have
+    their own; without it the levels of ``settings`` count.
+
     Moving bands are computed on the full lookback and then restricted to the
     displayed dates (NULL where the frame was too small).
     """
-    specs = chart_specs(settings)
+    own = level_columns is not None
+    specs = chart_specs(run.levels if own else default_levels(settings), own or settings.include_repo)
     spec_arr = F.array(
         *[
             F.struct(
                 F.lit(c).alias("chart"),
                 F.lit(sig).alias("signal"),
-                F.lit(kind == "bands").alias("bands"),
-                F.lit(float(lo)).alias("lo"),
-                F.lit(float(hi)).alias("hi"),
+                F.lit(bands).alias("bands"),
+                lo.alias("lo"),
+                hi.alias("hi"),
             )
-            for c, sig, kind, lo, hi in specs
+            for c, sig, bands, lo, hi in specs
         ]
     )
     pts = chart_points(run)
+    if own:
+        pts = pts.join(level_columns, list(run.keys), "left")
     shown = pts.where(F.col("signal").isin(*[s[1] for s in specs]))
     with_spec = shown.withColumn(
         "spec", F.filter(spec_arr, lambda x: x.signal == F.col("signal")).getItem(0)
@@ -407,3 +412,15 @@ def regime_transitions(stress: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
         .where(F.col("from_regime").isNotNull() & (F.col("from_regime") != F.col("regime")))
         .select(*keys, "obs_date", "from_regime", F.col("regime").alias("to_regime"), "stress_prob")
     )
+
+
+def entity_regime_history(stress: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Runs of days that an entity spent in one regime. Days without a score don't break a run."""
+    by_day = Window.partitionBy(*keys).orderBy("obs_date")
+    within = Window.partitionBy(*keys, "regime").orderBy("obs_date")
+    return (
+        stress.withColumn("_run", F.row_number().over(by_day) - F.row_number().over(within))
+        .groupBy(*keys, "regime", "_run")
+        .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"), F.count("*").alias("n_days"))
+        .select(*keys, "start_date", "end_date", "regime", "n_days")
+    )

@@ -30,6 +30,7 @@ from stress_signals.functions.json_fields import (
     first_present_key,
     is_object,
 )
+from stress_signals.session import materialize
 from stress_signals.sources.nested import search_records
 from stress_signals.sources.responses import dataset_name
 
@@ -55,6 +56,9 @@ SWAP_VALUE = (
     "totalAmtSubmitted",
 )
 
+# Chosen responses whose ids are sent to all executors, 8 MB of them.
+LISTED = 1_000_000
+
 # Catalog keys naming the repo side, the reverse-repo side, or both.
 REPO_SIDE_KEYS = ("", "REPO_TOTAL", "REPO_TOTAL_ACCEPTED")
 REVERSE_SIDE_KEYS = ("RRP_TOTAL", "RRP_TOTAL_ACCEPTED", "REVERSE_REPO_TOTAL")
@@ -303,7 +307,7 @@ def nested_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
 
 
 def swap_keys(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    rec = search_records(responses).withColumn("record", F.parse_json("record"))
+    rec = search_records(responses, shallow=True).withColumn("record", F.try_parse_json("record"))
     return rec.select("response_id", "path", first_present_key(F.col("record"), *SWAP_KEY).alias("key"))
 
 
@@ -321,8 +325,8 @@ def liquidity_swaps(
     searched once, however many catalog rows ask for it.
     """
     asked = catalog.where(dataset_name().isin(*SWAPS)).select("request_id").distinct()
-    found = search_records(responses.join(asked, "request_id", "left_semi"))
-    rec = with_catalog(found, catalog, SWAPS, enabled_only).withColumn("record", F.parse_json("record"))
+    found = search_records(responses.join(asked, "request_id", "left_semi"), shallow=True)
+    rec = with_catalog(found, catalog, SWAPS, enabled_only).withColumn("record", F.try_parse_json("record"))
     key = first_present_key(F.col("record"), *SWAP_KEY)
     target = F.col("target_key")
     keep = (target == "") | (target == "ALL") | (key == target) | (key == "")
@@ -345,6 +349,23 @@ def liquidity_swaps(
 # ---------------------------------------------------------------- routing
 
 
+def chosen_responses(responses: DataFrame, selected: DataFrame) -> DataFrame:
+    """The responses that ``selected`` decides for, so that no other body is decoded.
+
+    The choice is made at once. Its first and last fetch day bound what is read of
+    the responses, and its ids pick the rows while they are not too many to send
+    to all executors. Beyond that the rows of these days stay, and their values
+    meet the choice after decoding.
+    """
+    decided = materialize(selected.where(F.col("status") == "ok").select("response_id", "fetch_date"))
+    n, first, last = decided.agg(F.count("*"), F.min("fetch_date"), F.max("fetch_date")).first()
+    if not n:
+        return responses.limit(0)
+    begin, end = (dt.datetime.combine(day, dt.time()) for day in (first, last + dt.timedelta(days=1)))
+    read = responses.where((F.col("fetched_at") >= F.lit(begin).cast("timestamp_ntz")) & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
+    return read.join(F.broadcast(decided.select("response_id")), "response_id", "left_semi") if n <= LISTED else read
+
+
 def decode_chosen(
     spark: SparkSession,
     responses: DataFrame,

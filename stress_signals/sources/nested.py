@@ -2,35 +2,60 @@
 
 Parsed variants sort the keys of objects, so the walk reads the text itself to
 keep document order. It runs in Arrow batches, one pass for each body, with a
-stack of its own instead of recursion.
+stack of its own instead of recursion. Numbers keep the text that they have in
+the body. A body that can't be read gives no records but a reason, never an error.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SCHEMA = "response_id bigint, entity_id bigint, request_id string, position bigint, path string, depth int, record string"
+KEYS = ("response_id", "entity_id", "request_id")
+KEY_SCHEMA = "response_id bigint, entity_id bigint, request_id string"
+
+
+class Number(str):
+    """A number as the body writes it, whatever its size."""
 
 
 def _no_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def walk_records(body: str | None) -> Iterator[tuple[str, int, dict]]:
+def json_text(value: object) -> str:
+    """Compact JSON text of a parsed value."""
+    if isinstance(value, dict):
+        return "{" + ",".join([encode_basestring(k) + ":" + json_text(v) for k, v in value.items()]) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join([json_text(v) for v in value]) + "]"
+    if isinstance(value, Number):
+        return value
+    return encode_basestring(value) if isinstance(value, str) else json.dumps(value)
+
+
+def shallow_text(record: dict) -> str:
+    """A record whose members are all plain: numbers but zero, arrays and objects become strings of their text."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, Number):
+            return value if float(value) == 0 else str(value)
+        return json_text(value) if isinstance(value, (dict, list)) else value
+
+    return json_text({k: plain(v) for k, v in record.items()})
+
+
+def walk_records(tree: object) -> Iterator[tuple[str, int, dict]]:
     """Path, depth and value of each record, in document order.
 
     The elements of a non-empty array of objects are records and come together;
-    then every element is searched in turn. A body that is no JSON has none. Of a
-    repeated key the last value counts.
+    then every element is searched in turn.
     """
-    try:
-        stack = [("$", 0, json.loads(body or "", parse_constant=_no_constant))]
-    except (ValueError, RecursionError):
-        return
+    stack = [("$", 0, tree)]
     while stack:
         path, depth, node = stack.pop()
         if isinstance(node, dict):
@@ -42,19 +67,53 @@ def walk_records(body: str | None) -> Iterator[tuple[str, int, dict]]:
         stack += [x for x in reversed(below) if isinstance(x[2], (dict, list))]
 
 
-def search_records(responses: DataFrame) -> DataFrame:
-    """One row per record with its ``position`` in the body, its path, depth and compact JSON text."""
+def read_body(body: str | None, shallow: bool = False) -> tuple[list[tuple[str, int, str]], str | None]:
+    """The records of a body with path, depth and JSON text, and the reason if it can't be read.
+
+    Of a repeated key the last value counts.
+    """
+    write = shallow_text if shallow else json_text
+    try:
+        tree = json.loads(body or "", parse_int=Number, parse_float=Number, parse_constant=_no_constant)
+        found = [(path, depth, write(record)) for path, depth, record in walk_records(tree)]
+        for path, _, text in found:
+            (path + text).encode()
+    except RecursionError:
+        return [], "body is nested too deeply"
+    except UnicodeEncodeError:
+        return [], "body has half a surrogate pair"
+    except ValueError:
+        return [], "body is not valid JSON"
+    return found, None
+
+
+def search_records(responses: DataFrame, shallow: bool = False) -> DataFrame:
+    """One row per record with its ``position`` in the body, its path, depth and compact JSON text.
+
+    With ``shallow`` the text has plain members only, which any JSON parser reads.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, body in enumerate(batch["body"]):
-                for position, (path, depth, record) in enumerate(walk_records(body.as_py())):
+                for position, record in enumerate(read_body(body.as_py(), shallow)[0]):
                     rows.append(row)
-                    found.append((position, path, depth, json.dumps(record, ensure_ascii=False, separators=(",", ":"))))
-            columns = [batch[c].take(pa.array(rows, pa.int64())) for c in ("response_id", "entity_id", "request_id")]
+                    found.append((position, *record))
+            columns = [batch[c].take(pa.array(rows, pa.int64())) for c in KEYS]
             values = zip(*found, strict=True) if found else ([], [], [], [])
             columns += [pa.array(list(v), t) for v, t in zip(values, (pa.int64(), pa.string(), pa.int32(), pa.string()), strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["response_id", "entity_id", "request_id", "position", "path", "depth", "record"])
+            yield pa.RecordBatch.from_arrays(columns, [*KEYS, "position", "path", "depth", "record"])
+
+    return responses.select(*KEYS, "body").mapInArrow(search, f"{KEY_SCHEMA}, position bigint, path string, depth int, record string")
+
+
+def unreadable_bodies(responses: DataFrame) -> DataFrame:
+    """The responses whose body the search gives up on, each with a ``reason``."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reasons = pa.array([read_body(body.as_py())[1] for body in batch["body"]], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in KEYS), reasons], [*KEYS, "reason"]).filter(reasons.is_valid())
 
-    return responses.select("response_id", "entity_id", "request_id", "body").mapInArrow(search, SCHEMA)
+    return responses.select(*KEYS, "body").mapInArrow(judge, f"{KEY_SCHEMA}, reason string")

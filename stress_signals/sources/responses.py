@@ -67,9 +67,11 @@ def judged_responses(responses: DataFrame) -> DataFrame:
     JSON object is quarantined as malformed.
     """
     parsed = F.try_parse_json(F.col("body"))
+    # A repeated key fails the first parser, but makes no body unreadable.
+    is_json_object = is_object(parsed) | (parsed.isNull() & F.from_json("body", "map<string,string>").isNotNull())
     status = (
         F.when(is_failure(), F.lit("error"))
-        .when(F.col("body").isNull() | parsed.isNull() | ~is_object(parsed), F.lit("malformed"))
+        .when(F.col("body").isNull() | ~is_json_object, F.lit("malformed"))
         .otherwise(F.lit("ok"))
     )
     reason = (
@@ -77,8 +79,8 @@ def judged_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("http_status").isNull(), F.lit("no HTTP status"))
         .when(F.col("http_status") != 200, F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("success without a body"))
-        .when(parsed.isNull(), F.lit("body is not valid JSON"))
-        .when(~is_object(parsed), F.lit("body is not a JSON object"))
+        .when(~is_json_object & parsed.isNull(), F.lit("body is not valid JSON"))
+        .when(~is_json_object, F.lit("body is not a JSON object"))
     )
     return responses.withColumns({"status": status, "reason": reason})
 

@@ -204,3 +204,52 @@ def test_field_coercion(spark):
     assert r.x == 1234.5 and r.zero == 0.0
     assert r.d1 == dt.date(2024, 1, 5) and r.d2 == dt.date(2024, 1, 5)
     assert r.k == "X" and r.k0 == ""
+
+
+def deep(levels: int) -> str:
+    """Records within records, so many levels down."""
+    return '{"swaps":[' + '{"type":"a","below":[' * levels + '{"type":"b"}' + "]}" * levels + "]}"
+
+
+# Bodies made up to be hard to read: the records' keys, or the reason why there are none.
+ODD_BODIES = [
+    ('{"s":[{"type":"\\ud800"}]}', [], "body has half a surrogate pair"),
+    ('{"s":[{"type":"a","date":"2026-12-01","value":1e999}]}', ["A"], None),
+    (deep(350), ["A"] * 350 + ["B"], None),
+    (deep(5000), [], "body is nested too deeply"),
+    ('{"s":[{"type":' + "7" * 5000 + ',"date":"2026-12-01","value":2}]}', ["7" * 5000], None),
+    ('{"s":[{"type":0.0,"series":1.50,"date":"2026-12-01","value":1.50}]}', ["1.50"], None),
+    ('{"s":[{"type":"x","type":"y"}]}', ["Y"], None),
+    ('{"s":[{"type":"x"}', [], "body is not valid JSON"),
+    (None, [], "body is not valid JSON"),
+]
+
+
+def test_no_body_stops_the_search(spark):
+    from stress_signals.sources.nested import unreadable_bodies
+
+    df = responses_df(spark, [{"request_id": "q", "dataset": "cbls", "body": body} for body, _, _ in ODD_BODIES])
+    catalog = spark.createDataFrame([("s", "q", "cbls", "ALL", True)], "series_id string, request_id string, dataset string, key string, enabled boolean")
+    keys = {}
+    for r in decoders.swap_keys(spark, df).collect():
+        keys.setdefault(r.response_id, []).append(r.key)
+    assert keys == {i + 1: expected for i, (_, expected, _) in enumerate(ODD_BODIES) if expected}
+    assert {r.response_id: r.reason for r in unreadable_bodies(df).collect()} == {i + 1: reason for i, (_, _, reason) in enumerate(ODD_BODIES) if reason}
+    assert decoders.nested_records(spark, df).where("record LIKE '%1.50%' OR record LIKE '%1e999%'").count() == 2
+    found = decoders.liquidity_swaps(spark, df, catalog, dt.date(2026, 12, 31), 365).collect()
+    assert {(r.response_id, r.value) for r in found} == {(5, 2.0), (6, 1.5)}
+
+
+def test_repo_operations_by_hand(spark):
+    """Sides, totals and marks of a made-up body."""
+    body = {
+        "repo": {"operations": [{"operationType": "Repo", "operationDate": "2026-12-01", "totalAmtAccepted": "1,000"}, {"operationType": "Reverse Repo", "operationDate": "2026-12-01", "amount": 5}, 7]},
+        "reverseRepo": {"operations": [{"operationType": "reverse repo", "date": "2026-12-01", "amount": 2}, {"operationType": "REVERSE", "date": "2026-12-01", "amount": 3}, {"operationType": "Repo", "date": "2026-12-02", "amount": 9}]},
+    }
+    df = responses_df(spark, [{"dataset": " RP ", "request_id": "q", "body": json.dumps(body)}])
+    day = dt.date(2026, 12, 1)
+    found = {(r.side, r.source, r.pos, r.obs_date, r.amount) for r in decoders.repo_operations(df).collect()}
+    assert found == {("repo", "repo", 0, day, 1000.0), ("reverse", "reverseRepo", 0, day, 2.0), ("reverse", "reverseRepo", 1, day, 3.0)}
+    marks = {(r.source, r.pos): r.is_reverse for r in decoders.split_operation_type(df).collect()}
+    assert marks == {("repo", 0): False, ("repo", 1): True, ("reverseRepo", 0): True, ("reverseRepo", 1): True, ("reverseRepo", 2): False}
+    assert [tuple(r) for r in decoders.daily_totals(df).collect()] == [(1, day, 5.0, 2)]
