@@ -17,8 +17,9 @@ from stress_signals.config import DEFAULT_SETTINGS, MonitorSettings, default_bac
 from stress_signals.functions.scalar import classify_regime, logistic
 from stress_signals.operators import align, observations as ops
 from stress_signals.operators.versions import observation_versions as value_versions
-from stress_signals.plans import analytics, calibration, configured, daily, evaluation, fetch_checks, history, monitor, render, reports
+from stress_signals.plans import analytics, calibration, configured, daily, evaluation, fetch_checks, history, lineage, monitor, render, reports
 from stress_signals.plans.monitor import MonitorRun, clean_in_lookback
+from stress_signals.session import materialize
 from stress_signals.sources import decoders, responses as resp, tables
 
 S = DEFAULT_SETTINGS
@@ -487,3 +488,8 @@ def configured_report_run(spark: SparkSession, root: str, settings: MonitorSetti
     return configured.configured_report_run(
         spark, _resp(spark, root), _cat(spark, root), _entities(spark, root), tables.subscriptions(spark, root), tables.monitor_settings(spark, root), settings
     ).outbox
+
+
+def alert_lineage(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """The values and responses behind every alert of the daily run."""
+    return lineage.alert_lineage(materialize(lineage.traced_series(spark, _resp(spark, root), _cat(spark, root), settings)), settings)
