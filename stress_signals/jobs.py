@@ -17,7 +17,7 @@ from stress_signals.config import DEFAULT_SETTINGS, MonitorSettings, default_bac
 from stress_signals.functions.scalar import classify_regime, logistic
 from stress_signals.operators import align, observations as ops
 from stress_signals.operators.versions import observation_versions as value_versions
-from stress_signals.plans import analytics, calibration, configured, daily, evaluation, fetch_checks, history, lineage, monitor, render, reports
+from stress_signals.plans import analytics, calibration, configured, daily, evaluation, fetch_checks, history, lineage, monitor, render, reports, what_if
 from stress_signals.plans.monitor import MonitorRun, clean_in_lookback
 from stress_signals.session import materialize
 from stress_signals.sources import decoders, responses as resp, tables
@@ -493,3 +493,13 @@ def configured_report_run(spark: SparkSession, root: str, settings: MonitorSetti
 def alert_lineage(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
     """The values and responses behind every alert of the daily run."""
     return lineage.alert_lineage(materialize(lineage.traced_series(spark, _resp(spark, root), _cat(spark, root), settings)), settings)
+
+
+def alert_headroom(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """How far spreads or rates would have to jump in one day before each rule fires."""
+    return what_if.alert_headroom(_obs(spark, root), settings)
+
+
+def alert_outlook(spark: SparkSession, root: str, settings: MonitorSettings = S) -> DataFrame:
+    """How likely each rule is to fire within a week, judged by every past week's moves."""
+    return what_if.alert_outlook(_obs(spark, root), settings)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from typing import Sequence
+from functools import reduce
+from operator import add
+from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stress_signals.config import BBB_OAS, HY_MINUS_BBB, HY_OAS, REPO_TOTAL, RRP_TOTAL, SCORE_WEIGHTS, SPREAD_BPS
@@ -18,6 +20,12 @@ SCORE_CALENDAR = (HY_OAS, BBB_OAS, HY_MINUS_BBB, SPREAD_BPS)
 BASE_ONLY = (RRP_TOTAL, REPO_TOTAL)
 
 
+def weighted_score(z: Callable[[str], Column], on_base: Column) -> Column:
+    """Sum of the weighted z-scores, missing ones as 0, added left to right in weight order."""
+    terms = [(weight, F.when(on_base, z(s)) if s in BASE_ONLY else z(s)) for s, weight in SCORE_WEIGHTS]
+    return reduce(add, [F.lit(weight) * F.coalesce(term, F.lit(0.0)) for weight, term in terms])
+
+
 def daily_panel(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """One row per entity and date with every signal's value and z-score side by side.
 
@@ -44,13 +52,8 @@ def daily_panel(zlong: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         z = F.col(f"z_{s}")
         return F.when(on_base, z) if s in BASE_ONLY else z
 
-    score = None
-    present = None
-    for s, weight in SCORE_WEIGHTS:
-        part = F.lit(weight) * F.coalesce(term(s), F.lit(0.0))
-        score = part if score is None else score + part
-        cnt = term(s).isNotNull().cast("int")
-        present = cnt if present is None else present + cnt
+    score = weighted_score(lambda s: F.col(f"z_{s}"), on_base)
+    present = reduce(add, [term(s).isNotNull().cast("int") for s in names])
     return (
         per_date.withColumn("on_calendar", on_calendar)
         .withColumn("stress_score", F.when(F.col("on_calendar"), score))
