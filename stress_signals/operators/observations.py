@@ -30,6 +30,19 @@ def _revision_order(value: Column, ingested_at: Column) -> Column:
     )
 
 
+def latest_deliveries(obs: DataFrame, series: Sequence[str] = INPUT_SERIES) -> DataFrame:
+    """The winning delivery of each key, withdrawals (null) included.
+
+    Merging the winners of several parts of a log gives those of the whole log.
+    """
+    win = (
+        obs.where(F.col("series_id").isin(list(series)))
+        .groupBy(*OBS_KEY)
+        .agg(F.max(_revision_order(F.col("value"), F.col("ingested_at"))).alias("w"))
+    )
+    return win.select(*OBS_KEY, F.col("w.value").alias("value"), F.col("w.ingested_at").alias("ingested_at"))
+
+
 def current_observations(obs: DataFrame, series: Sequence[str] = INPUT_SERIES) -> DataFrame:
     """One current value per entity, series and date: the newest delivery wins.
 
@@ -39,14 +52,7 @@ def current_observations(obs: DataFrame, series: Sequence[str] = INPUT_SERIES) -
     whole (entity, series, date) key space and combines repeated re-deliveries
     before the shuffle.
     """
-    win = (
-        obs.where(F.col("series_id").isin(list(series)))
-        .groupBy(*OBS_KEY)
-        .agg(F.max(_revision_order(F.col("value"), F.col("ingested_at"))).alias("w"))
-    )
-    return win.where(F.col("w.ok") == 1).select(
-        *OBS_KEY, F.col("w.value").alias("value"), F.col("w.ingested_at").alias("ingested_at")
-    )
+    return latest_deliveries(obs, series).where(F.col("value").isNotNull())
 
 
 def first_delivered(obs: DataFrame, series: Sequence[str] = INPUT_SERIES) -> DataFrame:

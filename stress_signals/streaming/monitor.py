@@ -6,8 +6,8 @@
   as fetches land.
 * ``stream_fetch_health``: fetch outcome counts per request and day.
 
-Observations are grouped into hash buckets of the entity id, responses by the
-calendar day of the fetch. Each batch recomputes the groups it touched.
+Each batch evaluates again only the entities, or the calendar days of fetches,
+that it touches.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stress_signals.config import DEFAULT_SETTINGS, MonitorSettings
+from stress_signals.operators.observations import latest_deliveries
 from stress_signals.plans import monitor
+from stress_signals.plans.storage import write_partitions
 from stress_signals.session import checkpoint_root
 from stress_signals.sources import decoders, responses as resp
 from stress_signals.sources.tables import OBSERVATIONS_SCHEMA, RESPONSES_SCHEMA
-from stress_signals.streaming.touched import file_stream, run_touched_stream
+from stress_signals.streaming.touched import file_stream, run_to_end, run_touched_stream
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,10 @@ class StreamPaths:
     def output(self) -> str:
         return f"{self.root}/output"
 
+    @property
+    def current(self) -> str:
+        return f"{self.root}/current"
+
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "StreamPaths":
         """A new folder for one job under the session's checkpoint folder."""
@@ -64,32 +70,45 @@ def incremental_monitor(
 ) -> DataFrame:
     """Run the alert stream to the end of its input and return the current alerts.
 
-    The output table holds, per bucket, one ``status`` row per entity with data
-    (its alert count and the batch that evaluated it) and one ``alert`` row per
-    fired rule.
+    The log keeps the winning deliveries of each batch, in hash buckets of the
+    entities. A batch evaluates only the entities that it touches. Its output
+    holds one ``status`` row for each of them (with its number of alerts, also 0)
+    and one ``alert`` row per fired rule; a batch that runs again replaces both.
     """
-    stream = file_stream(spark, observations_path, OBSERVATIONS_SCHEMA, max_files_per_trigger).withColumn(
-        "bucket", entity_bucket(n_buckets)
-    )
+    stream = file_stream(spark, observations_path, OBSERVATIONS_SCHEMA, max_files_per_trigger)
 
-    def recompute(logged: DataFrame, buckets: list) -> DataFrame:
-        obs = logged.drop("bucket")
-        alerts = monitor.stress_alerts(obs, settings)
-        entities = obs.select("entity_id").distinct()
-        counts = alerts.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n_alerts"))
-        status = entities.join(counts, "entity_id", "left").select(
-            "entity_id", F.lit("status").alias("kind"), F.coalesce("n_alerts", F.lit(0)).cast("bigint").alias("n_alerts")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        landed = latest_deliveries(batch).withColumns(
+            {"bucket": entity_bucket(n_buckets), "batch_id": F.lit(batch_id).cast("bigint")}
         )
-        rows = alerts.withColumn("kind", F.lit("alert")).unionByName(status, allowMissingColumns=True)
-        return rows.withColumn("bucket", entity_bucket(n_buckets))
-
-    run_touched_stream(stream, paths.log, "bucket", recompute, paths.output, paths.checkpoint)
-    return current_alerts(spark, paths)
+        write_partitions(landed, paths.log, ["bucket", "batch_id"])
+        log = batch.sparkSession.read.schema(landed.schema).parquet(paths.log)
+        new = log.where(F.col("batch_id") == batch_id)
+        entities = new.select("entity_id").distinct()
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        history = log.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+        evaluated_alerts(history, entities, settings).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+
+    run_to_end(stream, on_batch, paths.checkpoint)
+    current_alerts(spark, paths).write.mode("overwrite").parquet(paths.current)
+    return spark.read.parquet(paths.current)
+
+
+def evaluated_alerts(history: DataFrame, entities: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Alert and status rows of ``entities``, from a log that may hold others too."""
+    alerts = monitor.stress_alerts(history.join(entities, "entity_id", "left_semi"), settings)
+    known = alerts.withColumn("kind", F.lit("alert")).unionByName(
+        entities.withColumn("kind", F.lit("status")), allowMissingColumns=True
+    )
+    n_alerts = F.count_if(F.col("kind") == "alert").over(Window.partitionBy("entity_id"))
+    return known.withColumn("n_alerts", F.when(F.col("kind") == "status", n_alerts))
 
 
 def current_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    out = spark.read.parquet(paths.output)
-    return out.where(F.col("kind") == "alert").select("entity_id", *monitor.ALERT_COLUMNS)
+    """The alerts of each entity's last evaluation."""
+    last = F.max("batch_id").over(Window.partitionBy("entity_id"))
+    newest = spark.read.parquet(paths.output).withColumn("_last", last).where(F.col("batch_id") == F.col("_last"))
+    return newest.where(F.col("kind") == "alert").select("entity_id", *monitor.ALERT_COLUMNS)
 
 
 def stream_fetch_health(

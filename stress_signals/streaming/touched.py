@@ -67,6 +67,11 @@ def run_touched_stream(
         logged = spark.read.parquet(log_path).where(F.col(group_col).isin(groups)).drop("batch_id")
         write_partitions(recompute(logged, groups), out_path, [group_col])
 
+    run_to_end(stream, on_batch, checkpoint)
+
+
+def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand what has landed since the last run to ``on_batch``, batch by batch."""
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)

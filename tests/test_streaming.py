@@ -1,5 +1,6 @@
 """Streams equal the batch results, across several batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from stress_signals.plans import monitor
 from stress_signals.sources import responses as resp, tables
 from stress_signals.streaming import monitor as streams
 from tests.compare import assert_same
+from tests.helpers import LANDED, obs_df, series_rows
 
 
 def split_by_time(df, column, folder, parts=3):
@@ -46,6 +48,26 @@ def test_incremental_monitor_equals_batch(spark, sf0001):
     assert len(expected) > 0
 
 
+def test_batches_evaluate_only_touched_entities(spark):
+    """Entity 1 calms down in the second batch, entity 2 isn't in it, and the third has no row."""
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    paths = streams.StreamPaths(os.path.join(work, "job"))
+    batches = [
+        series_rows(1, "hy_oas", [7.0] * 3) + series_rows(2, "hy_oas", [8.0] * 3),
+        series_rows(1, "hy_oas", [None, 3.0], start=2, ingested=LANDED + dt.timedelta(hours=1)),
+        [],
+    ]
+    fired = []
+    for i, rows in enumerate(batches):
+        obs_df(spark, rows).coalesce(1).write.parquet(os.path.join(work, f"batch{i}"))
+        stage([os.path.join(work, f"batch{i}")], os.path.join(work, "landing"))
+        alerts = streams.incremental_monitor(spark, os.path.join(work, "landing"), paths, n_buckets=1)
+        fired.append(sorted((r.entity_id, r.value) for r in alerts.where("rule_order = 1").collect()))
+    assert fired == [[(1, 7.0), (2, 8.0)], [(2, 8.0)], [(2, 8.0)]]
+    status = spark.read.parquet(paths.output).where("kind = 'status'")
+    assert sorted((r.batch_id, r.entity_id, r.n_alerts > 0) for r in status.collect()) == [(0, 1, True), (0, 2, True), (1, 1, False)]
+
+
 def test_stream_fetch_health_equals_batch(spark, sf0001):
     r = tables.responses(spark, sf0001)
     work = tempfile.mkdtemp(prefix="stream-test-")
