@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,15 @@ def write_backfill(alerts: DataFrame, path: str, run_dates: Iterable[dt.date]) -
 def ingest_responses(responses: DataFrame, accepted_path: str, quarantine_path: str) -> dict:
     """Split landed responses into accepted and quarantined tables and log the counts.
 
-    Both tables are partitioned by the fetch date and replace the partitions of
-    the dates they contain. Returns the row count per status.
+    Both tables are partitioned by the fetch date. A rerun replaces all dates of
+    its input in both, also where a date has no rows of one kind any more.
+    Returns the row count per status.
     """
     full = judged_responses(responses).withColumn("fetch_date", F.to_date("fetched_at")).persist()
     try:
-        write_partitions(full.where(F.col("status") == "ok").drop("status", "reason"), accepted_path, ["fetch_date"])
-        write_partitions(full.where(F.col("status") != "ok"), quarantine_path, ["fetch_date"])
+        dates = [r["fetch_date"] for r in full.where("fetch_date IS NOT NULL").select("fetch_date").distinct().collect()]
+        write_runs(full.where(F.col("status") == "ok").drop("status", "reason"), accepted_path, dates, "fetch_date")
+        write_runs(full.where(F.col("status") != "ok"), quarantine_path, dates, "fetch_date")
         counts = {r["status"]: r["n"] for r in full.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         full.unpersist()
@@ -54,6 +57,8 @@ def ingest_responses(responses: DataFrame, accepted_path: str, quarantine_path:
 
 
 _VERSION = re.compile(r"version=(\d+)$")
+_MANIFEST = "month string, folder string"
+_STORED = "entity_id bigint, series_id string, obs_date date, value double, ingested_at timestamp, ok int"
 
 
 def _versions(spark: SparkSession, root: str) -> list:
@@ -70,12 +75,36 @@ def _versions(spark: SparkSession, root: str) -> list:
     return sorted(found)
 
 
-def observations_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current clean series of a persistent observations table."""
-    versions = _versions(spark, root)
-    if not versions:
+def _months(spark: SparkSession, root: str, version: int | None = None) -> dict[str, str]:
+    """The folder of each month's rows in one version of the table, by default the newest. Empty without a table."""
+    versions = _versions(spark, f"{root}/manifest")
+    if version is None and not versions:
+        return {}
+    if version is not None and version not in versions:
+        raise FileNotFoundError(f"no version {version} of the observations table under {root}")
+    listed = spark.read.schema(_MANIFEST).json(f"{root}/manifest/version={version or versions[-1]:06d}")
+    return {r["month"]: r["folder"] for r in listed.collect()}
+
+
+def _stored(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(*(f"{root}/{folder}" for folder in sorted(folders)))
+
+
+def observations_table(
+    spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None, version: int | None = None
+) -> DataFrame:
+    """The clean series of a persistent observations table, both dates included.
+
+    Only the months between the dates are read. Earlier versions stay readable.
+    """
+    months = _months(spark, root, version)
+    if not months:
         raise FileNotFoundError(f"no observations table under {root}")
-    stored = spark.read.parquet(f"{root}/version={versions[-1]:06d}")
+    first, last = (start or dt.date.min).isoformat()[:7], (end or dt.date.max).isoformat()[:7]
+    wanted = [folder for month, folder in months.items() if first <= month <= last]
+    stored = _stored(spark, root, wanted) if wanted else spark.createDataFrame([], _STORED)
+    for bound, inside in ((start, F.col("obs_date") >= F.lit(start)), (end, F.col("obs_date") <= F.lit(end))):
+        stored = stored.where(inside) if bound else stored
     return stored.where(F.col("ok") == 1).select(*OBS_KEY, "value", "ingested_at")
 
 
@@ -84,22 +113,31 @@ def upsert_observations(spark: SparkSession, deliveries: DataFrame, root: str) -
 
     The table keeps, per key, the winning delivery so far -- withdrawals
     included, as tombstones -- so later merges decide exactly as a merge of the
-    whole log would. Each upsert writes a complete new version next to the old
-    one (readers take the newest complete version), so a failed write never
-    damages the current table and rerunning the same input gives the same
-    content. Returns the new version number.
+    whole log would. Rows lie in a folder per month, and only months with new
+    deliveries are read and written anew, next to the old ones. A manifest then
+    names the folder of every month; readers follow the newest complete one, so a
+    failed write never damages the table and rerunning the same input gives the
+    same content. Writers take turns: one that finds its version taken fails.
+    Returns the version number, which stays as it is where nothing was delivered.
     """
-    versions = _versions(spark, root)
+    versions = _versions(spark, f"{root}/manifest")
+    known = _months(spark, root)
+    month = F.date_format("obs_date", "yyyy-MM")
+    deliveries = deliveries.where(F.col("obs_date").isNotNull())
+    touched = [r["month"] for r in deliveries.select(month.alias("month")).distinct().collect()]
+    if not touched:
+        return versions[-1] if versions else 0
+
     incoming = deliveries.select(*OBS_KEY, _revision_order(F.col("value"), F.col("ingested_at")).alias("w"))
-    if versions:
-        stored = spark.read.parquet(f"{root}/version={versions[-1]:06d}").select(
-            *OBS_KEY,
-            F.struct(F.col("ingested_at"), F.col("ok"), F.col("value")).alias("w"),
-        )
+    if before := [known[m] for m in touched if m in known]:
+        stored = _stored(spark, root, before).select(*OBS_KEY, F.struct("ingested_at", "ok", "value").alias("w"))
         incoming = incoming.unionByName(stored)
-    merged = incoming.groupBy(*OBS_KEY).agg(F.max("w").alias("w")).select(
-        *OBS_KEY, F.col("w.value").alias("value"), F.col("w.ingested_at").alias("ingested_at"), F.col("w.ok").alias("ok")
-    )
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{root}/version={nxt:06d}")
-    return nxt
+    merged = incoming.groupBy(*OBS_KEY).agg(F.max("w").alias("w")).select(*OBS_KEY, "w.value", "w.ingested_at", "w.ok", month.alias("month"))
+    folder = f"data/{uuid.uuid4().hex}"
+    write_partitions(merged, f"{root}/{folder}", ["month"])
+
+    version = versions[-1] + 1 if versions else 1
+    months = known | {m: f"{folder}/month={m}" for m in touched}
+    manifest = spark.createDataFrame(sorted(months.items()), _MANIFEST).coalesce(1)
+    manifest.write.mode("errorifexists").json(f"{root}/manifest/version={version:06d}")
+    return version

@@ -23,22 +23,22 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     )
 
 
-def write_run(df: DataFrame, path: str, as_of: dt.date) -> None:
+def write_run(df: DataFrame, path: str, as_of: dt.date, column: str = "as_of") -> None:
     """Write one run's rows under ``as_of=<date>``, replacing an earlier run of that date.
 
     A run without rows leaves an empty partition, whose files still tell the schema.
     """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/as_of={as_of.isoformat()}")
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={as_of.isoformat()}")
 
 
-def write_runs(df: DataFrame, path: str, run_dates: Iterable[dt.date]) -> None:
-    """Write rows of several runs by their ``as_of``, and empty the partitions of runs without any."""
+def write_runs(df: DataFrame, path: str, run_dates: Iterable[dt.date], column: str = "as_of") -> None:
+    """Write rows of several runs by their date in ``column``, and empty the partitions of runs without any."""
     df = df.persist()
     try:
-        filled = {r["as_of"] for r in df.select("as_of").distinct().collect()}
+        filled = {r[column] for r in df.select(column).distinct().collect()}
         if filled:
-            write_partitions(df, path, ["as_of"])
+            write_partitions(df, path, [column])
         for day in sorted(set(run_dates) - filled):
-            write_run(df.drop("as_of").limit(0), path, day)
+            write_run(df.drop(column).limit(0), path, day, column)
     finally:
         df.unpersist()

@@ -96,3 +96,33 @@ def test_ingest_counts(spark, sf0001):
     total = tables.responses(spark, sf0001).count()
     assert sum(counts.values()) == total
     assert spark.read.parquet(os.path.join(out, "ok")).count() == counts.get("ok", 0)
+
+
+def test_upsert_of_one_day_leaves_other_months_alone(spark):
+    root = tempfile.mkdtemp(prefix="obs-months-")
+    nov, dec = dt.date(2026, 11, 30), dt.date(2026, 12, 1)
+    both = obs_df(spark, [(1, "hy_oas", nov, 4.0, LANDED), (1, "hy_oas", dec, 5.0, LANDED)])
+    assert outputs.upsert_observations(spark, both, root) == 1
+
+    def files(**kwargs):
+        return set(outputs.observations_table(spark, root, **kwargs).inputFiles())
+
+    november = files(end=nov)
+    revised = obs_df(spark, [(1, "hy_oas", dec, 6.0, LANDED + dt.timedelta(hours=1))])
+    assert outputs.upsert_observations(spark, revised, root) == 2
+    assert files(end=nov) == november < files()
+    values = {r.obs_date: r.value for r in outputs.observations_table(spark, root).collect()}
+    assert values == {nov: 4.0, dec: 6.0}
+    assert [r.value for r in outputs.observations_table(spark, root, start=dec, version=1).collect()] == [5.0]
+    assert outputs.observations_table(spark, root, start=dt.date(2027, 1, 1)).count() == 0
+    assert outputs.upsert_observations(spark, both.limit(0), root) == 2
+
+
+def test_quarantine_of_a_date_is_emptied_when_nothing_is_rejected(spark):
+    out = tempfile.mkdtemp(prefix="ingest-again-")
+    ok, rejected = os.path.join(out, "ok"), os.path.join(out, "rejected")
+    cut_off = responses_df(spark, [{"body": "{}"}, {"body": '{"a": '}])  # made up: a body that broke off
+    outputs.ingest_responses(cut_off, ok, rejected)
+    assert spark.read.parquet(rejected).count() == 1
+    outputs.ingest_responses(responses_df(spark, [{"body": "{}"}, {"body": "{}"}]), ok, rejected)
+    assert (spark.read.parquet(ok).count(), spark.read.parquet(rejected).count()) == (2, 0)
