@@ -3,15 +3,20 @@
 Each write task makes one file of plain WARC records whose HTTP bodies are
 gzipped one by one. A manifest, written when the job commits, names the files of
 the tasks that count and where they can be divided, so that retried tasks leave
-nothing behind that a reader would see. Readers parse headers first, test pushed
-filters on them, and seek over the bodies that nobody asked for.
+nothing behind that a reader would see. Archives of other writers have no
+manifest; each of their files, plain or gzipped, is read by one task. Readers parse
+headers first, test pushed filters on them, and seek over the bodies that nobody
+asked for.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,6 +35,8 @@ HEADERS = "record_id string, record_type string, target_uri string, payload_dige
 SCHEMA = f"{HEADERS}, payload binary"
 MANIFEST = "manifest-"
 SPLIT_BYTES = 32 << 20
+#: Starts the names of headers that give the exact value of another one, as JSON.
+EXACT = "X-Exact-"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 _FIELDS = {
@@ -40,6 +47,13 @@ _FIELDS = {
     "X-Payload-Length": "payload_length",
     "WARC-Refers-To": "refers_to",
 }
+_COLUMNS = {header.lower(): column for header, column in _FIELDS.items()}
+_EXACT_COLUMNS = {EXACT.lower() + header: column for header, column in _COLUMNS.items()}
+
+
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path there. Arrow knows Hadoop's names of S3 by one name only."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 class WarcSource(DataSource):
@@ -72,7 +86,7 @@ class WarcWriter(DataSourceWriter):
         self.path, self.date = path, date
 
     def write(self, rows: Iterator) -> Written:
-        files, folder = fs.FileSystem.from_uri(self.path)
+        files, folder = _open(self.path)
         files.create_dir(folder)
         name, splits = f"part-{uuid.uuid4().hex}.warc", [0]
         with files.open_output_stream(f"{folder}/{name}") as out:
@@ -84,7 +98,7 @@ class WarcWriter(DataSourceWriter):
         return Written(name, splits)
 
     def commit(self, messages: list[Written]) -> None:
-        files, folder = fs.FileSystem.from_uri(self.path)
+        files, folder = _open(self.path)
         files.create_dir(folder)
         with files.open_output_stream(f"{folder}/{MANIFEST}{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps({m.name: m.splits for m in messages if m}).encode())
@@ -94,28 +108,82 @@ class WarcWriter(DataSourceWriter):
 
 
 def format_record(row: dict, date: str) -> bytes:
-    """One record. Revisits keep their HTTP headers and no body. Values never break a header line."""
+    """One record. Revisits keep their HTTP headers and no body.
+
+    Values that a header line can't hold have their line breaks percent-encoded
+    there, and stand unaltered in a second header.
+    """
     kept = row["record_type"] == "response"
     body = zlib.compress(row["payload"] or b"", 6, 31) if kept else b""
     http = f"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Length: {len(body)}\r\n\r\n".encode()
     lines = ["WARC/1.1", f"WARC-Date: {date}", "Content-Type: application/http;msgtype=response"]
     for header, column in _FIELDS.items():
         if row.get(column) is not None:
-            value = str(row[column]).replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
-            lines.append(f"{header}: {value}")
+            value = str(row[column])
+            plain = value.replace("\r", "%0D").replace("\n", "%0A").strip()
+            lines.append(f"{header}: {plain}")
+            if plain != value:
+                lines.append(f"{EXACT}{header}: {json.dumps(value)}")
     lines.append(f"Content-Length: {len(http) + len(body)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + body + b"\r\n\r\n"
 
 
+def _headers(source: io.BufferedIOBase) -> dict[str, str]:
+    """Header lines up to the empty one, by lower-case name. Lines that start with a space go on with the one before."""
+    found, name = {}, ""
+    while (line := source.readline()).strip():
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        if text[0] in " \t" and name:
+            found[name] = f"{found[name]} {text.strip()}".strip()
+            continue
+        name, _, value = text.partition(":")
+        name = name.strip().lower()
+        found[name] = value.strip()
+    if not line:
+        raise ValueError("an archive ends within a record's header")
+    return found
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks, each after a line with its size in hex."""
+    source, parts = io.BytesIO(body), []
+    while size := int(source.readline().split(b";")[0], 16):
+        parts.append(source.read(size))
+        source.readline()
+    return b"".join(parts)
+
+
+def _http_body(block: bytes) -> bytes:
+    """The body of an HTTP message, unpacked where it is as its headers say. Else it is given as stored."""
+    source = io.BytesIO(block)
+    source.readline()
+    try:
+        headers = _headers(source)
+    except ValueError:
+        return b""
+    body = source.read()
+    try:
+        if "chunked" in headers.get("transfer-encoding", "").lower():
+            body = _joined_chunks(body)
+    except ValueError:
+        pass  # many crawlers join the chunks and leave the header as it was
+    try:
+        return gzip.decompress(body) if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip") else body
+    except (OSError, EOFError, zlib.error):
+        return body
+
+
 @dataclass
 class FilePart(InputPartition):
-    name: str
+    """Records that start from ``start`` on and before ``end``, or up to the end of the file."""
+
+    path: str
     start: int
-    end: int
+    end: int | None
 
 
 class WarcReader(DataSourceReader):
-    """Reads the parts of the files that manifests name."""
+    """Reads the parts of the files that manifests name, or, without any manifest, all archives below the path."""
 
     def __init__(self, path: str, columns: list[str]):
         self.path, self.columns, self.filters = path, columns, []
@@ -128,13 +196,18 @@ class WarcReader(DataSourceReader):
                 yield one
 
     def partitions(self) -> list[FilePart]:
-        files, folder = fs.FileSystem.from_uri(self.path)
+        files, folder = _open(self.path)
+        if files.get_file_info(folder).is_file:
+            return [FilePart(folder, 0, None)]
+        found = files.get_file_info(fs.FileSelector(folder, recursive=True))
+        manifests = [info for info in found if info.base_name.startswith(MANIFEST)]
         parts = []
-        for info in files.get_file_info(fs.FileSelector(folder)):
-            if info.base_name.startswith(MANIFEST):
-                with files.open_input_stream(info.path) as source:
-                    for name, splits in json.loads(source.read()).items():
-                        parts += [FilePart(name, a, b) for a, b in zip(splits, splits[1:], strict=False) if b > a]
+        for info in manifests:
+            with files.open_input_stream(info.path) as source:
+                for name, splits in json.loads(source.read()).items():
+                    parts += [FilePart(f"{info.path.rpartition('/')[0]}/{name}", a, b) for a, b in zip(splits, splits[1:], strict=False) if b > a]
+        if not manifests:
+            parts = [FilePart(info.path, 0, None) for info in found if info.base_name.endswith((".warc", ".warc.gz"))]
         return parts or [FilePart("", 0, 0)]
 
     def _wanted(self, record: dict) -> bool:
@@ -151,42 +224,35 @@ class WarcReader(DataSourceReader):
     def read(self, partition: FilePart) -> Iterator[tuple]:
         if partition.end == 0:
             return
-        files, folder = fs.FileSystem.from_uri(self.path)
-        with files.open_input_file(f"{folder}/{partition.name}") as raw:
-            source = pa.PythonFile(raw, "r") if not hasattr(raw, "readline") else raw
+        files, _ = _open(self.path)
+        with files.open_input_file(partition.path) as raw:
+            source = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw, 1 << 16)
             source.seek(partition.start)
-            buffer, base = b"", partition.start
-            while base < partition.end:
-                while (cut := buffer.find(b"\r\n\r\n")) < 0:
-                    more = source.read(1 << 16)
-                    if not more:
-                        raise ValueError(f"{partition.name} ends within a record's header")
-                    buffer += more
-                record = dict.fromkeys(_FIELDS.values())
-                length = 0
-                for line in buffer[:cut].decode().split("\r\n")[1:]:
-                    header, _, value = line.partition(": ")
-                    if header in _FIELDS:
-                        record[_FIELDS[header]] = value.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
-                    elif header == "Content-Length":
-                        length = int(value)
-                record["payload_length"] = int(record["payload_length"] or 0)
-                end = cut + 4 + length + 4
+            while partition.end is None or source.tell() < partition.end:
+                line = source.readline()
+                if not line:
+                    return
+                if not line.strip():
+                    continue
+                if not line.startswith(b"WARC/"):
+                    raise ValueError(f"{partition.path} has no record where one should start, before byte {source.tell()}")
+                headers = _headers(source)
+                record = dict.fromkeys(_FIELDS.values()) | {_COLUMNS[h]: v for h, v in headers.items() if h in _COLUMNS}
+                record |= {_EXACT_COLUMNS[h]: json.loads(v) for h, v in headers.items() if h in _EXACT_COLUMNS}
+                record["payload_length"] = int(record["payload_length"]) if record["payload_length"] else None
+                length = int(headers["content-length"])
                 wanted = self._wanted(record)
-                if wanted and "payload" in self.columns:
-                    if len(buffer) < end:
-                        buffer += source.read(end - len(buffer))
-                    block = buffer[cut + 4 : end - 4]
-                    body = block[block.index(b"\r\n\r\n") + 4 :]
-                    record["payload"] = zlib.decompress(body, 31) if body else None
+                if not wanted or "payload" not in self.columns or record["record_type"] == "revisit":
+                    source.seek(length, io.SEEK_CUR)
+                    record["payload"] = None
+                else:
+                    block = source.read(length)
+                    if len(block) < length:
+                        raise ValueError(f"{partition.path} ends within a record")
+                    http = headers.get("content-type", "").lower().startswith("application/http")
+                    record["payload"] = _http_body(block) if http else block
                 if wanted:
                     yield tuple(record[c] for c in self.columns)
-                base += end
-                if len(buffer) >= end:
-                    buffer = buffer[end:]
-                else:
-                    source.seek(base)
-                    buffer = b""
 
 
 def sha1_base32(column):
@@ -227,7 +293,12 @@ def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records below ``path``; without ``payload`` no body is read."""
+    """The records below ``path``, or of that one file; without ``payload`` no body is read.
+
+    Archives of any writer will do. Payloads are HTTP bodies, unpacked, or the
+    whole block of records that hold no HTTP message; revisits have none. What a
+    record's headers don't state is null.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("path", path).option("payload", str(payload).lower()).load()

@@ -1,9 +1,11 @@
 """Archives, neighbours, mixing and packing, on small rows made up for these tests."""
 
+import gzip
 import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -23,6 +25,36 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_pages(pages.where("false")).count() == 0
 
 
+def _foreign_record(headers: str, block: bytes) -> bytes:
+    return f"WARC/1.0\r\n{headers}\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_writers(spark, tmp_path, packed):
+    # Made up for the test: records as other crawlers write them.
+    page = gzip.compress(b"<p>one</p>")
+    chunks = f"{len(page):x}\r\n".encode() + page + b"\r\n0\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\ncontent-encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+    response = "warc-type: response\r\nWARC-TARGET-URI: http://a.example/%20b?c=%25\r\nContent-Type: application/http; msgtype=response"
+    records = [
+        _foreign_record("WARC-Type: warcinfo\r\nContent-Type: application/warc-fields", b"software: x\r\n\r\n"),
+        _foreign_record(response, http + chunks),
+        _foreign_record(response, http + page),
+        _foreign_record(response, b"HTTP/1.1 204 No Content\r\n\r\n"),
+        _foreign_record("WARC-Type: revisit\r\nWARC-Refers-To:\r\n <urn:x:1>", http),
+    ]
+    name = "a.warc.gz" if packed else "a.warc"
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / name).write_bytes(b"".join(gzip.compress(r) if packed else r for r in records))
+    for path in (tmp_path, tmp_path / "deep" / name):
+        read = warc.read_archives(spark, str(path))
+        bodies = [bytes(r.payload) for r in read.where("record_type = 'response'").collect()]
+        assert bodies == [b"<p>one</p>", b"<p>one</p>", b""]
+        assert {r.target_uri for r in read.where("record_type = 'response'").collect()} == {"http://a.example/%20b?c=%25"}
+        assert [(r.payload, r.refers_to) for r in read.where("record_type = 'revisit'").collect()] == [(None, "<urn:x:1>")]
+        assert warc.read_archives(spark, str(path), payload=False).count() == 5
+
+
 def test_neighbours_recall_and_ties(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(6000, 16))
