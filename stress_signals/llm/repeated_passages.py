@@ -217,7 +217,8 @@ def _sorted_suffixes(table: pa.Table) -> pa.Table | None:
     rank[order] = np.cumsum(np.append(False, (keys[:, order[1:]] != keys[:, order[:-1]]).any(0)))
     ends = [eight[at + step] for step in (0, 8, 16, 24, WINDOW - 32, WINDOW - 24, WINDOW - 16, WINDOW - 8)]
     ids, start = table["doc_id"].to_numpy()[row], table["start"].to_numpy()[row] + inner
-    keys = [*ends[:4], rank[place], *ends[4:]]
+    # In text that repeats itself, windows can have equal samples at different places.
+    keys = [*ends[:4], rank[place] * ANCHOR + shift, *ends[4:]]
     order = np.lexsort([start, ids, *keys[::-1]])
     equal = np.ones(len(order) - 1, bool)
     for key in keys:

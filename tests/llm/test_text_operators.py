@@ -88,6 +88,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.without_repeats(empty(spark)).count() == 0
 
 
+def test_passages_of_repeated_words_are_told_apart(spark):
+    """Windows with equal ends, in which one word gives way to the next at different places."""
+    rows = [(i, f"{i} " + "the " * (20 + i) + "of, " * (41 - 2 * i) + "in " * (30 + i)) for i in range(12)]
+    rows += [(20 + i, "a " * (50 + i) + "the " * (14 + i % 3) + "a " * 60) for i in range(12)]
+    found = repeated_passages.without_repeats(frame(spark, rows)).drop("kept").collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == kept_by_brute_force(rows)
+
+
 def test_repeated_rows_are_no_repeats_of_each_other(spark, monkeypatch):
     rows = made_texts(60, 2)
     expected = kept_by_brute_force(rows)
