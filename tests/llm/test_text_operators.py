@@ -56,6 +56,16 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, bucket, leaders
     assert jaccard_join.similar_documents(empty(spark)).count() == 0
 
 
+def test_long_texts_just_at_the_threshold_are_linked(spark):
+    draw = random.Random(227)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(1004)]
+    rows = [(1, " ".join(words[:804])), (2, " ".join(words)), (3, " ".join(words[:803]))]
+    found = jaccard_join.similar_documents(frame(spark, rows[:2])).collect()
+    assert sorted(found) == [(1, 1, 1), (2, 1, 1)]
+    found = jaccard_join.similar_documents(frame(spark, rows[1:])).collect()
+    assert sorted(found) == [(2, 2, 0), (3, 3, 0)]
+
+
 def test_one_row_of_each_class_stays(spark):
     text = "one two three four five six seven"
     rows = [(1, text), (1, text), (2, text), (3, "other words"), (3, "other words"), (None, text), (None, text)]
