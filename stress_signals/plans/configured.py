@@ -54,8 +54,8 @@ def own_series(
     wanted = catalog.withColumn("enabled", F.col("enabled") | is_repo)
 
     selected = materialize(select_response(todays_fetches(responses, wanted, defaults)))
-    chosen = decoders.chosen_responses(responses, selected)
-    series, errors = decoders.load_series(spark, chosen, wanted, selected, defaults.as_of, longest)
+    chosen, undecided = decoders.chosen_responses(responses, selected)
+    series, errors = decoders.load_series(spark, chosen, wanted, undecided, defaults.as_of, longest)
     days = F.coalesce("_days", F.lit(defaults.lookback_days))
     repo = F.coalesce("_repo", F.lit(defaults.include_repo)) | F.lit(always)
     kept = series.join(own, "entity_id", "left").where((F.col("obs_date") >= F.date_sub(F.lit(defaults.as_of), days)) & (~is_repo | repo))

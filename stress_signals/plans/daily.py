@@ -49,8 +49,8 @@ def decoded_series(
     """``(series, selected, errors)`` of the run: decoded clean series in the lookback."""
     fetches = todays_fetches(responses, catalog, settings)
     selected = select_response(fetches)
-    chosen = decoders.chosen_responses(responses, selected)
-    series, errors = decoders.load_series(spark, chosen, catalog, selected, settings.as_of, settings.lookback_days)
+    chosen, undecided = decoders.chosen_responses(responses, selected)
+    series, errors = decoders.load_series(spark, chosen, catalog, undecided, settings.as_of, settings.lookback_days)
     return series, selected, errors
 
 
@@ -108,8 +108,8 @@ def run_daily_job(
     """
     out = out_dir.rstrip("/")
     selected = materialize(select_response(todays_fetches(responses, catalog, settings)))
-    responses = decoders.chosen_responses(responses, selected)
-    series, errors = decoders.load_series(spark, responses, catalog, selected, settings.as_of, settings.lookback_days)
+    responses, undecided = decoders.chosen_responses(responses, selected)
+    series, errors = decoders.load_series(spark, responses, catalog, undecided, settings.as_of, settings.lookback_days)
     write_run(series, f"{out}/decoded_observations", settings.as_of)
     write_run(quarantine(responses, selected, errors), f"{out}/quarantine", settings.as_of)
 

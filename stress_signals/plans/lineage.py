@@ -30,8 +30,8 @@ CARRIED = (SOFR, EFFR)
 def traced_series(spark: SparkSession, responses: DataFrame, catalog: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The decoded series of the daily run, each value with its response, source rank and fetch time."""
     selected = materialize(select_response(todays_fetches(responses, catalog, settings)))
-    chosen = decoders.chosen_responses(responses, selected)
-    rows, _ = decoders.decode_chosen(spark, chosen, catalog, selected, settings.as_of, settings.lookback_days)
+    chosen, undecided = decoders.chosen_responses(responses, selected)
+    rows, _ = decoders.decode_chosen(spark, chosen, catalog, undecided, settings.as_of, settings.lookback_days)
     last = F.max(F.struct("fetch_date", "fetched_at", "response_id", "seq", "value")).alias("w")
     values = rows.groupBy("entity_id", "series_id", "obs_date").agg(last).select("entity_id", "series_id", "obs_date", "w.value", "w.response_id", "w.fetched_at")
     return values.join(selected.select("response_id", "source_rank"), "response_id")

@@ -9,7 +9,7 @@ the body. A body that can't be read gives no records but a reason, never an erro
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -87,11 +87,13 @@ def read_body(body: str | None, shallow: bool = False) -> tuple[list[tuple[str,
     return found, None
 
 
-def search_records(responses: DataFrame, shallow: bool = False) -> DataFrame:
+def search_records(responses: DataFrame, shallow: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record with its ``position`` in the body, its path, depth and compact JSON text.
 
     With ``shallow`` the text has plain members only, which any JSON parser reads.
+    ``keep`` names further columns of the responses that the rows carry.
     """
+    keys = [*KEYS, *keep]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,12 +102,15 @@ def search_records(responses: DataFrame, shallow: bool = False) -> DataFrame:
                 for position, record in enumerate(read_body(body.as_py(), shallow)[0]):
                     rows.append(row)
                     found.append((position, *record))
-            columns = [batch[c].take(pa.array(rows, pa.int64())) for c in KEYS]
+            columns = [batch[c].take(pa.array(rows, pa.int64())) for c in keys]
             values = zip(*found, strict=True) if found else ([], [], [], [])
             columns += [pa.array(list(v), t) for v, t in zip(values, (pa.int64(), pa.string(), pa.int32(), pa.string()), strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, [*KEYS, "position", "path", "depth", "record"])
+            yield pa.RecordBatch.from_arrays(columns, [*keys, "position", "path", "depth", "record"])
 
-    return responses.select(*KEYS, "body").mapInArrow(search, f"{KEY_SCHEMA}, position bigint, path string, depth int, record string")
+    schema = responses.select(*keys).schema
+    for name, kind in (("position", "long"), ("path", "string"), ("depth", "integer"), ("record", "string")):
+        schema = schema.add(name, kind)
+    return responses.select(*keys, "body").mapInArrow(search, schema)
 
 
 def unreadable_bodies(responses: DataFrame) -> DataFrame:

@@ -143,6 +143,33 @@ def test_load_series_of_all_families(spark):
     assert [r.response_id for r in errors.collect()] == [7]
 
 
+def test_bodies_are_parsed_once(spark):
+    """No filter on what a body holds parses it again, or before the catalog picks it."""
+    df = responses_df(spark, [{"request_id": "f", "dataset": "fred", "body": "{}"}])
+    series, _ = decoders.load_series(spark, df, catalog(spark, [("hy", "f", "fred", "HY", True)]), resp.select_response(df), AS_OF, 365)
+    plan = series._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # The three kinds of bodies that are parsed as a whole, and the records found in swap bodies.
+    assert sum(line.count("parseJson(") for line in plan) == 4
+    assert not [line for line in plan if "parseJson(" in line and "Filter" in line]
+
+
+@pytest.mark.parametrize(
+    "text,number",
+    [("5.40", 5.4), ("-3", -3.0), (" 1,234.5 ", 1234.5), ("+7", 7.0), (".5", 0.5), ("5.", 5.0), ("1e3", 1000.0), ("9" * 400, None), ("1e999", None), ("NaN", None), (".", None), ("", None)],
+)
+def test_number_text(spark, text, number):
+    from stress_signals.functions.json_fields import parse_number_text
+
+    assert spark.range(1).select(parse_number_text(F.lit(text))).first()[0] == number
+
+
+@pytest.mark.parametrize("text,date", [("2024-02-29T08:00Z", dt.date(2024, 2, 29)), ("2023-02-29", None), ("2024-1-5", None), ("20240105", dt.date(2024, 1, 5)), ("2024", None)])
+def test_date_text(spark, text, date):
+    from stress_signals.functions.json_fields import parse_date_text
+
+    assert spark.range(1).select(parse_date_text(F.lit(text))).first()[0] == date
+
+
 def attempts(spark, dataset, statuses):
     rows = []
     for i, st in enumerate(statuses):
